@@ -60,16 +60,15 @@ def phrase_vectors(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_
 
     Words are the parts of the phrase between single spaces and match the word
     table exactly; a word occurring twice counts twice.  Phrases without a
-    matched word get no row.
+    matched word get no row.  The word table is broadcast after a size check;
+    the explode, join and aggregate run in one stage on the phrase
+    partitioning, so the vectors are summed in word order.
     """
     usable = broadcast_if_small(usable_vectors(vectors, target))
-    words = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("wpos", "word"))
+    words = phrases.select("phrase", F.explode(F.split("phrase", " ")).alias("word"))
     matched = words.join(usable, "word")
-    grouped = matched.groupBy("phrase").agg(
-        F.array_sort(F.collect_list(F.struct("wpos", "vector"))).alias("_vs"),
-    )
-    vs = F.transform("_vs", lambda s: s["vector"])
-    mean = V.scale(V.vector_sum(vs), F.lit(1.0) / F.size("_vs"))
+    grouped = matched.groupBy("phrase").agg(F.collect_list("vector").alias("_vs"))
+    mean = V.scale(V.vector_sum(F.col("_vs")), F.lit(1.0) / F.size("_vs"))
     return grouped.select("phrase", mean.alias("vec"))
 
 

@@ -18,10 +18,34 @@ from ..config import (
 from ..functions import codes as C
 from ..session import broadcast_if_small
 
-E, D, A, T = (F.col("data_entry_share") / 100.0, F.col("database_share") / 100.0,
-              F.col("data_analytics_share") / 100.0, F.col("total_data_share") / 100.0)
-COMP = F.col("comp_emp")
-GVA = F.col("gva")
+
+
+def _share(name: str):
+    return F.col(name) / 100.0
+
+
+def E():
+    return _share("data_entry_share")
+
+
+def D():
+    return _share("database_share")
+
+
+def A():
+    return _share("data_analytics_share")
+
+
+def T():
+    return _share("total_data_share")
+
+
+def COMP():
+    return F.col("comp_emp")
+
+
+def GVA():
+    return F.col("gva")
 
 
 def attach_accounts(sectors: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -53,9 +77,9 @@ def value_capitalisation(df: DataFrame, rates=CAPITALISATION_RATES["Central"],
     """Labour value C x share per category, times a capitalisation rate, summed."""
     re_, rd, ra = (F.lit(float(r)) for r in rates)
     out = df.withColumns({
-        "data_entry_labour_value": COMP * E,
-        "database_labour_value": COMP * D,
-        "data_analytics_labour_value": COMP * A,
+        "data_entry_labour_value": COMP() * E(),
+        "database_labour_value": COMP() * D(),
+        "data_analytics_labour_value": COMP() * A(),
     }).withColumns({
         "data_entry_investment": re_ * F.col("data_entry_labour_value"),
         "database_investment": rd * F.col("database_labour_value"),
@@ -64,53 +88,53 @@ def value_capitalisation(df: DataFrame, rates=CAPITALISATION_RATES["Central"],
     total = F.col("data_entry_investment") + F.col("database_investment") + F.col("data_analytics_investment")
     out = out.withColumn("total_data_investment", total)
     return out.withColumn("data_investment_share_of_gva",
-                          C.safe_pct(F.col("total_data_investment"), GVA, on_zero))
+                          C.safe_pct(F.col("total_data_investment"), GVA(), on_zero))
 
 
 def value_components(df: DataFrame) -> DataFrame:
     """alpha x C x share per category, summed, under both markups."""
     cols = {}
     for tag, alpha in (("low", F.col("alpha_low")), ("sector", F.col("alpha_sector"))):
-        cols[f"inv_entry_{tag}"] = alpha * COMP * E
-        cols[f"inv_database_{tag}"] = alpha * COMP * D
-        cols[f"inv_analytics_{tag}"] = alpha * COMP * A
+        cols[f"inv_entry_{tag}"] = alpha * COMP() * E()
+        cols[f"inv_database_{tag}"] = alpha * COMP() * D()
+        cols[f"inv_analytics_{tag}"] = alpha * COMP() * A()
     out = df.withColumns(cols)
     for tag in ("low", "sector"):
         out = out.withColumn(
             f"total_investment_{tag}",
             F.col(f"inv_entry_{tag}") + F.col(f"inv_database_{tag}") + F.col(f"inv_analytics_{tag}"),
         )
-        out = out.withColumn(f"investment_share_gva_{tag}", C.safe_pct(F.col(f"total_investment_{tag}"), GVA))
+        out = out.withColumn(f"investment_share_gva_{tag}", C.safe_pct(F.col(f"total_investment_{tag}"), GVA()))
     return out
 
 
 def value_mixed(df: DataFrame) -> DataFrame:
     """Sector markup on the anchor categories; low markup on all intensive adverts."""
     out = df.withColumns({
-        "total_investment_sector": F.col("alpha_sector") * COMP * (E + D + A),
-        "total_investment_low": F.col("alpha_low") * COMP * T,
+        "total_investment_sector": F.col("alpha_sector") * COMP() * (E() + D() + A()),
+        "total_investment_low": F.col("alpha_low") * COMP() * T(),
     })
     return out.withColumns({
-        "share_gva_sector": C.safe_pct(F.col("total_investment_sector"), GVA),
-        "share_gva_low": C.safe_pct(F.col("total_investment_low"), GVA),
+        "share_gva_sector": C.safe_pct(F.col("total_investment_sector"), GVA()),
+        "share_gva_low": C.safe_pct(F.col("total_investment_low"), GVA()),
     })
 
 
 def value_total(df: DataFrame) -> DataFrame:
     """Both markups on C x t; category amounts kept but not summed into the total."""
     return df.withColumns({
-        "inv_entry": F.col("alpha_sector") * COMP * E,
-        "inv_db": F.col("alpha_sector") * COMP * D,
-        "inv_ana": F.col("alpha_sector") * COMP * A,
-        "total_investment_sector": F.col("alpha_sector") * COMP * T,
-        "inv_low_tot": F.col("alpha_low") * COMP * T,
+        "inv_entry": F.col("alpha_sector") * COMP() * E(),
+        "inv_db": F.col("alpha_sector") * COMP() * D(),
+        "inv_ana": F.col("alpha_sector") * COMP() * A(),
+        "total_investment_sector": F.col("alpha_sector") * COMP() * T(),
+        "inv_low_tot": F.col("alpha_low") * COMP() * T(),
     })
 
 
 def share_of_gva(df: DataFrame, on_zero: str = "zero") -> DataFrame:
     return df.withColumns({
-        "inv_share_gva_sector": C.safe_pct(F.col("total_investment_sector"), GVA, on_zero),
-        "inv_share_gva_low": C.safe_pct(F.col("inv_low_tot"), GVA, on_zero),
+        "inv_share_gva_sector": C.safe_pct(F.col("total_investment_sector"), GVA(), on_zero),
+        "inv_share_gva_low": C.safe_pct(F.col("inv_low_tot"), GVA(), on_zero),
     })
 
 
@@ -126,7 +150,7 @@ def capitalisation_sensitivity(sector_rows: DataFrame, scenarios=CAPITALISATION_
     )
     expanded = sector_rows.select(
         "year", "gva",
-        (COMP * E).alias("le"), (COMP * D).alias("ld"), (COMP * A).alias("la"),
+        (COMP() * E()).alias("le"), (COMP() * D()).alias("ld"), (COMP() * A()).alias("la"),
         F.expr(f"stack({len(names)}, {stack_args}) as (alpha_scenario, re, rd, ra)"),
     )
     agg = expanded.groupBy("year", "alpha_scenario").agg(
@@ -143,9 +167,9 @@ def markup_sensitivity(sector_rows: DataFrame, low: float = MARKUP_SENSITIVITY_L
     """alpha x C x t under a low, a central and the sector markup; per sector and 'ALL'."""
     base = sector_rows.select(
         "year", "sector", "gva",
-        (F.lit(low) * COMP * T).alias("inv_low"),
-        (F.lit(central) * COMP * T).alias("inv_central"),
-        (C.sector_alpha(F.col("sector")) * COMP * T).alias("inv_sector"),
+        (F.lit(low) * COMP() * T()).alias("inv_low"),
+        (F.lit(central) * COMP() * T()).alias("inv_central"),
+        (C.sector_alpha(F.col("sector")) * COMP() * T()).alias("inv_sector"),
     )
     economy = base.groupBy("year").agg(
         F.sum("gva").alias("gva"), F.sum("inv_low").alias("inv_low"),
@@ -154,7 +178,7 @@ def markup_sensitivity(sector_rows: DataFrame, low: float = MARKUP_SENSITIVITY_L
     both = base.unionByName(economy)
     return both.select(
         "year", "sector", "gva", "inv_low", "inv_central", "inv_sector",
-        *[C.safe_pct(F.col(f"inv_{s}"), GVA, "null").alias(f"share_{s}") for s in ("low", "central", "sector")],
+        *[C.safe_pct(F.col(f"inv_{s}"), GVA(), "null").alias(f"share_{s}") for s in ("low", "central", "sector")],
     )
 
 
@@ -172,7 +196,7 @@ def alpha_bounds(sectors: DataFrame, low: float = ALPHA_LOW, average: float = AL
 
 
 def economy_totals(valued: DataFrame) -> DataFrame:
-    """Per year: summed investment under both markups, summed GVA, ratio of the sums."""
+    """Per year: summed investment under both markups, summed GVA(), ratio of the sums."""
     agg = valued.groupBy("year").agg(
         F.sum("total_investment_sector").alias("econ_investment_sector"),
         F.sum("inv_low_tot").alias("econ_investment_low"),

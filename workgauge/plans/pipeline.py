@@ -1,10 +1,11 @@
 """End-to-end runs of the method, one preset at a time.
 
-A :class:`Run` chains the operators of one preset.  Without a workspace every
-stage stays a lazy DataFrame; with a :class:`Workspace` the expensive or
-shared stages are stored (packed phrases per year and month, restartable;
-vocabulary, summaries and valuation as immutable versions behind a latest
-pointer) and later stages read them back, which also cuts the lineage.
+A :class:`Run` chains the operators of one preset.  The expensive shared
+stage, packed phrases, is stored in a :class:`Workspace` per year and month
+(restartable, and reused by every later run over the same inputs).  Published
+runs also store the vocabulary, summaries and valuation as immutable versions
+behind a latest pointer; otherwise small shared stages are checkpointed.  Both
+cut the lineage, so no stage is recomputed by the stages that reuse it.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ADVERT_YEARS, PRESETS, STOP_WORDS, TARGET_WORD, Preset
+from ..functions import text as T
 from ..operators import classify as K
 from ..operators import phrases as P
 from ..operators import sectors as S
 from ..operators import valuation as V
 from ..operators import vocabulary as W
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources import storage
 from .tables import Tables
 
@@ -66,50 +68,75 @@ class Workspace:
         return "/".join([self.root, self.inputs_id, *parts])
 
 
+PACKED_SCHEMA = ("job_id string, date date, soc_2020 string, n_phrases int, "
+                 "phrases array<struct<pos:int,phrase:string,sim:double>>, year int, month int")
+
+
 def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Workspace,
                             years=ADVERT_YEARS, force: bool = False, mode: str = "digits",
-                            target: str = TARGET_WORD) -> DataFrame:
-    """Score and pack every advert's phrases, one stored year at a time.
+                            target: str = TARGET_WORD, years_per_job: int | None = None) -> DataFrame:
+    """Score and pack every advert's phrases, stored by year and month.
 
     A year whose output is complete for the same parameters is skipped unless
-    ``force``; a failing year raises.  Returns the stored rows of ``years``.
+    ``force``.  Pending years are extracted ``years_per_job`` at a time (all in
+    one job by default, which scans the adverts and scores each distinct
+    phrase once); each finished job marks its years complete.  A failing job
+    raises and leaves its years unmarked.  Returns the stored rows of ``years``.
     """
-    cfg = {"step": "packed_phrases", "mode": mode, "target": target, "stop_words": STOP_WORDS, "layout": 1}
+    cfg = {"step": "packed_phrases", "mode": mode, "target": target, "stop_words": STOP_WORDS,
+           "cut": T.CUT_CHARS, "stop": T.stop_word_pattern(), "layout": 2}
     ds = storage.YearlyDataset(spark, workspace.path("packed_phrases", storage.config_hash(cfg)))
+    years = sorted(set(years))
     done = set() if force else ds.completed_years()
+    pending = [y for y in years if y not in done]
+    step = years_per_job or max(len(pending), 1)
     vectors = tables.vectors()
-    for year in sorted(set(years)):
-        if year in done:
-            continue
-        packed = P.pack_phrases(tables.adverts([year]), vectors, mode, target, persist_occurrences=True)
+    for i in range(0, len(pending), step):
+        chunk = pending[i:i + step]
+        packed = P.pack_phrases(tables.adverts(chunk), vectors, mode, target, persist_occurrences=True)
         try:
-            ds.write_year(packed.drop(P.ROW_ID, "year"), year)
+            ds.write_years(packed.drop(P.ROW_ID), chunk)
         finally:
             packed.occurrences.unpersist()
-    stored = ds.read(years).select("job_id", "date", "year", "month", "soc_2020", "n_phrases", "phrases")
+    stored = ds.read(years)
+    if stored is None:
+        stored = spark.createDataFrame([], PACKED_SCHEMA)
+    stored = stored.select("job_id", "date", "year", "month", "soc_2020", "n_phrases", "phrases")
     return P.with_row_ids(stored)
 
 
-def _publish(ws: Workspace | None, df: DataFrame, *parts: str) -> DataFrame:
-    if ws is None:
-        return df
+def _publish(ws: Workspace, df: DataFrame, publish: bool, *parts: str) -> DataFrame:
+    """Publish a stage as a version and read it back, or checkpoint it when not publishing.
+
+    Either way the stage is materialised once and its lineage cut, so later
+    stages that use it several times (scalar subqueries, size checks, joins)
+    do not recompute it.
+    """
+    if not publish:
+        return materialize(df)
     base = ws.path(*parts)
     storage.publish_version(df, base)
     return storage.read_latest(ws.spark, base)
 
 
 class Run:
-    """One preset over one set of tables; stages are built on first use."""
+    """One preset over one set of tables; stages are built on first use.
+
+    Packed phrases are always stored in the workspace (and reused by later
+    runs over the same inputs).  With ``publish`` the vocabulary, job
+    features, summaries and valuation are published as versions and read back
+    through the latest pointer; otherwise they are checkpointed.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, preset: str | Preset = "final",
-                 workspace: Workspace | bool | None = None, force: bool = False, **overrides):
+                 publish: bool = False, workspace: Workspace | None = None, force: bool = False,
+                 **overrides):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         p = PRESETS[preset] if isinstance(preset, str) else preset
         self.preset = p.with_(**overrides) if overrides else p
-        if workspace is True:
-            workspace = Workspace(spark, self.tables)
-        self.ws = workspace or None
+        self.ws = workspace or Workspace(spark, self.tables)
+        self.publish = publish
         self.force = force
 
     # --- text -----------------------------------------------------------------
@@ -123,9 +150,7 @@ class Run:
 
     @cached_property
     def packed(self) -> DataFrame:
-        if self.ws is not None:
-            return extract_phrases_by_year(self.spark, self.tables, self.ws, self.preset.years, self.force)
-        return P.pack_phrases(self.adverts, self.vectors)
+        return extract_phrases_by_year(self.spark, self.tables, self.ws, self.preset.years, self.force)
 
     @cached_property
     def exploded(self) -> DataFrame:
@@ -139,7 +164,7 @@ class Run:
     @cached_property
     def learned(self) -> DataFrame:
         p = self.preset
-        return W.learn_vocabulary(self.stats, p.min_sim, p.min_lift, p.min_count)
+        return materialize(W.learn_vocabulary(self.stats, p.min_sim, p.min_lift, p.min_count))
 
     @cached_property
     def gold(self) -> DataFrame:
@@ -147,24 +172,26 @@ class Run:
 
     @cached_property
     def polished(self) -> DataFrame:
-        return W.polish_vocabulary(self.learned, self.gold, self.preset.min_gold)
+        return materialize(W.polish_vocabulary(self.learned, self.gold, self.preset.min_gold))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
         """The vocabulary used for flags: polished when the preset polishes."""
         vocab = self.polished if self.preset.min_gold is not None else self.learned
-        return _publish(self.ws, vocab, self.preset.name, "vocabulary")
+        if not self.publish:
+            return vocab
+        return _publish(self.ws, vocab, True, self.preset.name, "vocabulary")
 
     # --- classification -------------------------------------------------------
     @cached_property
     def job_features(self) -> DataFrame:
         feats = P.job_features(self.packed, self.preset.min_sim)
-        return _publish(self.ws, feats, self.preset.name, "job_features")
+        return _publish(self.ws, feats, self.publish, self.preset.name, "job_features")
 
     @cached_property
     def reduced(self) -> DataFrame:
         red = P.reduce_job_features(self.packed, self.preset.min_sim)
-        return _publish(self.ws, red, self.preset.name, "job_features")
+        return _publish(self.ws, red, self.publish, self.preset.name, "job_features")
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -181,7 +208,7 @@ class Run:
     @cached_property
     def occupations(self) -> DataFrame:
         occ = K.occupation_summary(self.flagged)
-        return _publish(self.ws, occ, self.preset.name, "occupation_summary")
+        return _publish(self.ws, occ, self.publish, self.preset.name, "occupation_summary")
 
     # --- sectors --------------------------------------------------------------
     @cached_property
@@ -225,8 +252,8 @@ class Run:
             out = V.value_capitalisation(base, on_zero="null").select(*FEATURE_COLUMNS)
         else:
             raise ValueError(f"unknown valuation {p.valuation!r}")
-        out = _publish(self.ws, out, p.name, "valuation")
-        if self.ws is not None and out.isEmpty():
+        out = _publish(self.ws, out, self.publish, p.name, "valuation")
+        if self.publish and out.isEmpty():
             raise RuntimeError(f"preset {p.name}: no sector rows joined the accounts")
         return out
 

@@ -36,8 +36,8 @@ OCC_SUMMARY = ["year", "soc4", "total_jobs", "data_entry_jobs", "database_jobs",
                "data_analytics_share"]
 
 
-def _final(spark, tables_dir, workspace=None) -> Run:
-    return Run(spark, tables_dir, "final", workspace=workspace)
+def _final(spark, tables_dir, publish: bool = False) -> Run:
+    return Run(spark, tables_dir, "final", publish=publish)
 
 
 # --- sources ------------------------------------------------------------------
@@ -163,7 +163,7 @@ def term_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learn_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learned vocabulary (final preset), published as a version and read back."""
-    run = _final(spark, tables_dir, workspace=True)
+    run = _final(spark, tables_dir, publish=True)
     return storage.read_latest(spark, _publish_path(run, "learned_vocabulary", run.learned))
 
 
@@ -219,7 +219,7 @@ def restore_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def occupation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (year, soc4) summary of the final preset, published as a version and read back."""
-    return _final(spark, tables_dir, workspace=True).occupations
+    return _final(spark, tables_dir, publish=True).occupations
 
 
 def top_occupations_by_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,8 +295,8 @@ def group_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.group_sections(sections.unionByName(codes))
 
 
-def _features_run(spark, tables_dir, workspace=None) -> Run:
-    return Run(spark, tables_dir, "features", workspace=workspace)
+def _features_run(spark, tables_dir, publish: bool = False) -> Run:
+    return Run(spark, tables_dir, "features", publish=publish)
 
 
 def sector_summary_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,7 +369,7 @@ def valuation_formula_comparison(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _preset_job(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return Run(spark, tables_dir, name, workspace=True).valuation
+        return Run(spark, tables_dir, name, publish=True).valuation
     job.__name__ = f"data_investment_{name}"
     job.__doc__ = f"The {name} preset end to end, with stored stages; one row per (year, sector)."
     return job
@@ -387,12 +387,12 @@ def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, Tables(spark, tables_dir))
     frames = []
     for name in PRESETS:
-        frames.append((name, Run(spark, tables_dir, name, workspace=ws).valuation))
+        frames.append((name, Run(spark, tables_dir, name, publish=True, workspace=ws).valuation))
     return R.preset_comparison(frames)
 
 
 def _final_valuation(spark, tables_dir) -> DataFrame:
-    return _final(spark, tables_dir, workspace=True).valuation
+    return _final(spark, tables_dir, publish=True).valuation
 
 
 def economy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +400,7 @@ def economy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intensity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _final(spark, tables_dir, workspace=True)
+    run = _final(spark, tables_dir, publish=True)
     return R.intensity_trend(run.occupations, run.valuation)
 
 
@@ -409,13 +409,13 @@ def alpha_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capitalisation_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Run(spark, tables_dir, "features", workspace=True).valuation
+    rows = Run(spark, tables_dir, "features", publish=True).valuation
     return V.capitalisation_sensitivity(rows).select(
         "year", "alpha_scenario", "total_data_investment", "total_gva", "data_investment_share_of_gva")
 
 
 def markup_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.markup_sensitivity(Run(spark, tables_dir, "census", workspace=True).valuation)
+    return V.markup_sensitivity(Run(spark, tables_dir, "census", publish=True).valuation)
 
 
 def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,7 +438,7 @@ def pivot_scenario_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leading rows of the final run's tables as JSON, also written as one text file."""
-    run = _final(spark, tables_dir, workspace=True)
+    run = _final(spark, tables_dir, publish=True)
     snap = R.audit_snapshot(run.vocabulary, run.weights, run.occupations, run.valuation, 2024, 50)
     path = run.ws.path("final", "audit", storage.new_version_id())
     snap.coalesce(1).select(F.to_json(F.struct("dataset", "rank", "row_json")).alias("value")) \

@@ -93,10 +93,12 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame:
 
 @dataclass
 class YearlyDataset:
-    """A dataset stored as ``data/year=Y/month=M`` with one completion marker per year.
+    """A dataset stored as ``data/year=Y/month=M`` with a completion marker per year.
 
     The folder is keyed by a hash of the parameters that produced it, so
-    changed parameters never reuse stale years.
+    changed parameters never reuse stale years.  Only years with a marker are
+    ever read; a year left half-written by a failed job has none and is
+    rewritten by the next run.
     """
 
     spark: SparkSession
@@ -119,16 +121,27 @@ class YearlyDataset:
             raise
         return {r["year"] for r in m.select("year").distinct().collect()}
 
-    def year_path(self, year: int) -> str:
-        return f"{self.data}/year={year}"
-
-    def write_year(self, df: DataFrame, year: int, partition_by=("month",)) -> None:
-        """Replace one year's folder, then mark it complete."""
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.year_path(year))
-        rows = self.spark.read.parquet(self.year_path(year)).count()
-        record = [(year, self.base, rows, time.time_ns())]
+    def write_years(self, df: DataFrame, years) -> None:
+        """Replace the year/month partitions of ``years`` from ``df``, then mark each year done."""
+        years = sorted(set(years))
+        (df.filter(F.col("year").isin(years)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(self.data))
+        written = {r["year"]: r["count"] for r in self.read(years, check=False).groupBy("year").count().collect()}
+        now = time.time_ns()
+        record = [(y, self.base, int(written.get(y, 0)), now) for y in years]
         self.spark.createDataFrame(record, MARKER_SCHEMA).coalesce(1).write.mode("append").json(self.markers)
 
-    def read(self, years) -> DataFrame:
-        paths = [self.year_path(y) for y in sorted(years)]
-        return self.spark.read.option("basePath", self.data).parquet(*paths)
+    def read(self, years, check: bool = True) -> DataFrame | None:
+        """Stored rows of ``years`` (partition-pruned); None when nothing was ever written."""
+        years = sorted(set(years))
+        if check:
+            missing = set(years) - self.completed_years()
+            if missing:
+                raise RuntimeError(f"years not extracted: {sorted(missing)}")
+        try:
+            df = self.spark.read.parquet(self.data)
+        except AnalysisException as exc:
+            if _missing(exc):
+                return None
+            raise
+        return df.filter(F.col("year").isin(years))
