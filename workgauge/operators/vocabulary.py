@@ -9,6 +9,8 @@ in the whole economy.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,9 +140,15 @@ def term_lift(stats: DataFrame) -> DataFrame:
 
 
 def passes_lift(min_lift: float):
-    """Exact inclusive lift test: some group has count_g x N >= min_lift x N_g x global_count."""
-    m = F.lit(str(min_lift)).cast("decimal(38,10)")
-    tests = [F.col(f"_num_{g}") >= m * F.col(f"_den_{g}") for g in CATEGORIES]
+    """Exact inclusive lift test: some group has count_g x N >= min_lift x N_g x global_count.
+
+    The threshold is taken as the exact fraction p / q of its decimal text and
+    compared as count_g x N x q >= N_g x global_count x p in whole numbers.
+    """
+    frac = Fraction(str(min_lift))
+    p = F.lit(frac.numerator).cast("decimal(38,0)")
+    q = F.lit(frac.denominator).cast("decimal(38,0)")
+    tests = [F.col(f"_num_{g}") * q >= F.col(f"_den_{g}") * p for g in CATEGORIES]
     out = tests[0]
     for t in tests[1:]:
         out = out | t
