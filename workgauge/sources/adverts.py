@@ -86,6 +86,7 @@ def read_adverts_csv(spark: SparkSession, root: str, years=ADVERT_YEARS,
     df = (
         spark.read.option("header", True).option("multiLine", True)
         .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
     )
     out = df.select(
