@@ -176,15 +176,17 @@ def job_features(packed: DataFrame, min_sim: float = 0.45, top_k: int = 10,
     )
 
 
-def reduce_job_features(packed: DataFrame, min_sim: float = 0.45, top_k: int = 10) -> DataFrame:
+def reduce_job_features(packed: DataFrame, min_sim: float = 0.45, top_k: int = 10,
+                        phrase_rows: DataFrame | None = None) -> DataFrame:
     """Per dated advert (date, job_id, soc_2020) with at least one passing phrase.
 
     Repeated advert rows fall into one group; counts are of scored occurrences.
     The top list is bounded by a two-level ranking, so a group of many copies is
-    never collected whole.
+    never collected whole.  ``phrase_rows`` (date, job_id, soc_2020, row_id,
+    pos, phrase, sim) may be given instead of exploding ``packed``.
     """
     keys = ["date", "job_id", "soc_2020"]
-    occ = packed.select(*keys, ROW_ID, F.inline("phrases"))
+    occ = phrase_rows if phrase_rows is not None else packed.select(*keys, ROW_ID, F.inline("phrases"))
     stats = occ.groupBy(*keys).agg(
         F.count("*").alias("n_chunks_total"),
         F.count_if(F.col("sim") >= F.lit(min_sim)).alias("n_chunks_data"),
@@ -195,7 +197,10 @@ def reduce_job_features(packed: DataFrame, min_sim: float = 0.45, top_k: int = 1
         sort_fields=[-F.col("sim"), F.col("phrase")], payload=[F.col("sim")],
         spread=F.xxhash64(ROW_ID, "pos"), k=top_k, out="_top",
     )
-    joined = stats.join(top, keys, "left")
+    # soc_2020 may be null and still forms a group, so the keys are matched null-safely.
+    cond = [stats[k].eqNullSafe(top[k]) for k in keys]
+    joined = stats.join(top, cond, "left").select(*[stats[k] for k in keys], *[c for c in stats.columns
+                                                                               if c not in keys], "_top")
     return joined.select(
         "date", "job_id", "soc_2020",
         F.year("date").alias("year"), F.month("date").alias("month"),

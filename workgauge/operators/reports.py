@@ -200,7 +200,7 @@ def _snapshot(df: DataFrame, dataset: str, order, n: int | None) -> DataFrame:
     if n is not None:
         ranked = ranked.filter(F.col("rank") <= n)
     return ranked.select(F.lit(dataset).alias("dataset"), F.col("rank").cast("int"),
-                         F.to_json(F.struct(*cols)).alias("row_json"))
+                         F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_json"))
 
 
 def audit_snapshot(vocab: DataFrame, weights: DataFrame, occupations: DataFrame, valued: DataFrame,

@@ -118,6 +118,16 @@ def sector_summary_rule(features: DataFrame, anchors=LEGACY_ANCHORS, threshold:
     )
 
 
+def section_summary_from_occupations(occupations: DataFrame) -> DataFrame:
+    """Per (year, section): occupation counts mapped by the first-digit rule and summed."""
+    rows = occupations.withColumn("section", C.section_of_soc(F.col("soc4"))).filter(F.col("section").isNotNull())
+    agg = rows.groupBy("year", "section").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS])
+    return agg.select(
+        "year", "section", *COUNTS,
+        *[(F.lit(100.0) * F.col(j) / F.col("total_jobs")).alias(s) for s, j in SHARE_OF.items()],
+    )
+
+
 def reaggregate_shares(section_summary: DataFrame) -> DataFrame:
     """Fold sections into accounting sectors with advert-weighted mean shares."""
     src = section_summary.withColumn("sector", C.fold_section(F.col("section")))

@@ -72,6 +72,35 @@ PACKED_SCHEMA = ("job_id string, date date, soc_2020 string, n_phrases int, "
                  "phrases array<struct<pos:int,phrase:string,sim:double>>, year int, month int")
 
 
+def packed_dataset(spark: SparkSession, workspace: Workspace, mode: str = "digits",
+                   target: str = TARGET_WORD) -> storage.YearlyDataset:
+    """The stored packed phrases for one chunker configuration."""
+    cfg = {"step": "packed_phrases", "mode": mode, "target": target, "stop_words": STOP_WORDS,
+           "cut": T.CUT_CHARS, "stop": T.stop_word_pattern(), "layout": 2}
+    return storage.YearlyDataset(spark, workspace.path("packed_phrases", storage.config_hash(cfg)))
+
+
+def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFrame, years) -> DataFrame:
+    """Scored phrase rows stored by year and day (one folder per posting date).
+
+    Rows are clustered by day before the write, so each day folder is written
+    by one task.  Years already stored are not written again.
+    """
+    base = packed_dataset(spark, workspace).base + "_rows_by_day"
+    ds = storage.YearlyDataset(spark, base, partition_by=("year", "date"))
+    years = sorted(set(years))
+    pending = [y for y in years if y not in ds.completed_years()]
+    if pending:
+        rows = packed.filter(F.col("year").isin(pending)).select(
+            "year", "date", "job_id", "soc_2020", P.ROW_ID, F.inline("phrases"))
+        ds.write_years(rows.repartition("year", "date"), pending)
+    stored = ds.read(years)
+    if stored is None:
+        stored = spark.createDataFrame([], "year int, date date, job_id string, soc_2020 string, "
+                                           "row_id long, pos int, phrase string, sim double")
+    return stored.withColumn("date", F.col("date").cast("date"))
+
+
 def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Workspace,
                             years=ADVERT_YEARS, force: bool = False, mode: str = "digits",
                             target: str = TARGET_WORD, years_per_job: int | None = None) -> DataFrame:
@@ -83,9 +112,7 @@ def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Work
     phrase once); each finished job marks its years complete.  A failing job
     raises and leaves its years unmarked.  Returns the stored rows of ``years``.
     """
-    cfg = {"step": "packed_phrases", "mode": mode, "target": target, "stop_words": STOP_WORDS,
-           "cut": T.CUT_CHARS, "stop": T.stop_word_pattern(), "layout": 2}
-    ds = storage.YearlyDataset(spark, workspace.path("packed_phrases", storage.config_hash(cfg)))
+    ds = packed_dataset(spark, workspace, mode, target)
     years = sorted(set(years))
     done = set() if force else ds.completed_years()
     pending = [y for y in years if y not in done]
@@ -188,9 +215,13 @@ class Run:
         feats = P.job_features(self.packed, self.preset.min_sim)
         return _publish(self.ws, feats, self.publish, self.preset.name, "job_features")
 
+    @cached_property
+    def phrase_rows(self) -> DataFrame:
+        return store_phrase_rows(self.spark, self.ws, self.packed, self.preset.years)
+
     @cached_property
     def reduced(self) -> DataFrame:
-        red = P.reduce_job_features(self.packed, self.preset.min_sim)
+        red = P.reduce_job_features(None, self.preset.min_sim, phrase_rows=self.phrase_rows)
         return _publish(self.ws, red, self.publish, self.preset.name, "job_features")
 
     @cached_property
@@ -202,6 +233,9 @@ class Run:
                                        p.anchors, p.soc_mode)
         if p.name == "census":
             return K.flag_occurrence_counts(self.reduced, "n_chunks_data", p.intensive_at, p.anchors, p.soc_mode)
+        if p.industry == "rule":
+            return K.flag_occurrence_counts(self.job_features, "n_chunks_data", p.intensive_at, p.anchors,
+                                            p.soc_mode)
         counts = P.count_data_phrases(self.exploded, p.min_sim)
         return K.flag_occurrence_counts(counts, "n_data_phrases", p.intensive_at, p.anchors, p.soc_mode)
 
@@ -222,8 +256,10 @@ class Run:
     @cached_property
     def sectors(self) -> DataFrame:
         if self.preset.industry == "rule":
-            section = S.sector_summary_rule(self.job_features, self.preset.anchors, self.preset.intensive_at)
-            return S.reaggregate_shares(section)
+            return S.reaggregate_shares(S.section_summary_from_occupations(self.occupations))
+        if self.publish:
+            _publish(self.ws, S.missing_occupation_adverts(self.attached), True, self.preset.name,
+                     "missing_occupations")
         allocated = S.allocate_to_sectors(self.attached)
         if self.preset.name == "census":
             return _reaverage(allocated)
@@ -253,8 +289,10 @@ class Run:
         else:
             raise ValueError(f"unknown valuation {p.valuation!r}")
         out = _publish(self.ws, out, self.publish, p.name, "valuation")
-        if self.publish and out.isEmpty():
-            raise RuntimeError(f"preset {p.name}: no sector rows joined the accounts")
+        if self.publish:
+            if out.isEmpty():
+                raise RuntimeError(f"preset {p.name}: no sector rows joined the accounts")
+            _publish(self.ws, self.unmatched_sectors(), True, p.name, "lost_sectors")
         return out
 
     def unmatched_sectors(self) -> DataFrame:

@@ -93,7 +93,7 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame:
 
 @dataclass
 class YearlyDataset:
-    """A dataset stored as ``data/year=Y/month=M`` with a completion marker per year.
+    """A dataset stored as ``data/year=Y/...`` with a completion marker per year.
 
     The folder is keyed by a hash of the parameters that produced it, so
     changed parameters never reuse stale years.  Only years with a marker are
@@ -103,6 +103,7 @@ class YearlyDataset:
 
     spark: SparkSession
     base: str
+    partition_by: tuple[str, ...] = ("year", "month")
 
     @property
     def data(self) -> str:
@@ -125,7 +126,7 @@ class YearlyDataset:
         """Replace the year/month partitions of ``years`` from ``df``, then mark each year done."""
         years = sorted(set(years))
         (df.filter(F.col("year").isin(years)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(self.data))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.data))
         written = {r["year"]: r["count"] for r in self.read(years, check=False).groupBy("year").count().collect()}
         now = time.time_ns()
         record = [(y, self.base, int(written.get(y, 0)), now) for y in years]
