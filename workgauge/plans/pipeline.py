@@ -141,9 +141,8 @@ def _publish(ws: Workspace, df: DataFrame, publish: bool, *parts: str) -> DataFr
     """
     if not publish:
         return materialize(df)
-    base = ws.path(*parts)
-    storage.publish_version(df, base)
-    return storage.read_latest(ws.spark, base)
+    path = storage.publish_version(df, ws.path(*parts))
+    return ws.spark.read.parquet(path)
 
 
 class Run:
