@@ -64,7 +64,8 @@ def phrase_vectors(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_
     the explode, join and aggregate run in one stage on the phrase
     partitioning, so the vectors are summed in word order.
     """
-    usable = broadcast_if_small(usable_vectors(vectors, target))
+    usable = broadcast_if_small(usable_vectors(vectors, target),
+                                row_bytes=F.size("vector") * 8 + F.length("word") + 48)
     words = phrases.select("phrase", F.explode(F.split("phrase", " ")).alias("word"))
     matched = words.join(usable, "word")
     grouped = matched.groupBy("phrase").agg(F.collect_list("vector").alias("_vs"))

@@ -35,8 +35,16 @@ def vocabulary_funnel(candidates: DataFrame, learned: DataFrame, polished: DataF
 
 
 def _ranked(df: DataFrame, order, n: int, partition=None) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    """Ranks 1..n by ``order`` (within ``partition`` when given).
+
+    Without a partition the table is first cut to its top n by a distributed
+    sort with a limit, so the numbering window only sees n rows.
+    """
+    if partition:
+        w = Window.partitionBy(*partition).orderBy(*order)
+        return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_terms_by_volume(learned: DataFrame, polished: DataFrame, n: int = 30) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Row bounds under which a side table is broadcast; above them the join shuffles.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -51,15 +52,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most max_rows rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES, row_bytes=None) -> DataFrame:
+    """Hint a broadcast only when the table is proven small; otherwise leave the join to shuffle.
 
-    The check counts at most max_rows + 1 rows, so it stays cheap on large
-    inputs; beyond the bound the join is left to a shuffle (with adaptive skew
-    handling).
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on large
+    inputs.  ``row_bytes`` (a column expression, default a fixed 64 bytes per
+    row) estimates each row's size, so wide rows such as word vectors are
+    bounded by bytes as well as by rows.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = row_bytes if row_bytes is not None else F.lit(64)
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
