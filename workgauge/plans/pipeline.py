@@ -83,8 +83,8 @@ def packed_dataset(spark: SparkSession, workspace: Workspace, mode: str = "digit
 def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFrame, years) -> DataFrame:
     """Scored phrase rows stored by year and day (one folder per posting date).
 
-    Rows are clustered by day before the write, so each day folder is written
-    by one task.  Years already stored are not written again.
+    Rows are rebalanced by day before the write, so each day folder gets few
+    files of a useful size.  Years already stored are not written again.
     """
     base = packed_dataset(spark, workspace).base + "_rows_by_day"
     ds = storage.YearlyDataset(spark, base, partition_by=("year", "date"))
@@ -93,7 +93,7 @@ def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFra
     if pending:
         rows = packed.filter(F.col("year").isin(pending)).select(
             "year", "date", "job_id", "soc_2020", P.ROW_ID, F.inline("phrases"))
-        ds.write_years(rows.repartition("year", "date"), pending)
+        ds.write_years(rows, pending)
     stored = ds.read(years)
     if stored is None:
         stored = spark.createDataFrame([], "year int, date date, job_id string, soc_2020 string, "

@@ -125,7 +125,10 @@ class YearlyDataset:
     def write_years(self, df: DataFrame, years) -> None:
         """Replace the year/month partitions of ``years`` from ``df``, then mark each year done."""
         years = sorted(set(years))
-        (df.filter(F.col("year").isin(years)).write.mode("overwrite")
+        # Rebalance on the partition columns: adaptive execution coalesces small
+        # folders into few files and splits large ones to the advisory size.
+        rows = df.filter(F.col("year").isin(years)).hint("rebalance", *self.partition_by)
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.data))
         written = {r["year"]: r["count"] for r in self.read(years, check=False).groupBy("year").count().collect()}
         now = time.time_ns()
