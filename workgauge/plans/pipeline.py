@@ -10,6 +10,7 @@ cut the lineage, so no stage is recomputed by the stages that reuse it.
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,20 +151,32 @@ class Run:
 
     Packed phrases are always stored in the workspace (and reused by later
     runs over the same inputs).  With ``publish`` the vocabulary, job
-    features, summaries and valuation are published as versions and read back
-    through the latest pointer; otherwise they are checkpointed.
+    features, summaries and valuation are published as versions under a key
+    that hashes the preset's parameters; otherwise they are checkpointed.
+    With ``reuse`` a stage whose latest published version exists is read
+    through the pointer instead of being built again.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, preset: str | Preset = "final",
                  publish: bool = False, workspace: Workspace | None = None, force: bool = False,
-                 **overrides):
+                 reuse: bool = False, **overrides):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         p = PRESETS[preset] if isinstance(preset, str) else preset
         self.preset = p.with_(**overrides) if overrides else p
         self.ws = workspace or Workspace(spark, self.tables)
-        self.publish = publish
+        self.publish = publish or reuse
+        self.reuse = reuse
         self.force = force
+        self.key = f"{self.preset.name}-{storage.config_hash(asdict(self.preset))}"
+
+    def _stage(self, name: str, build) -> DataFrame:
+        """A published stage: the latest version when reusing and one exists, else built now."""
+        if self.reuse:
+            path = storage.latest_version(self.spark, self.ws.path(self.key, name))
+            if path is not None:
+                return self.spark.read.parquet(path)
+        return _publish(self.ws, build(), self.publish, self.key, name)
 
     # --- text -----------------------------------------------------------------
     @cached_property
@@ -206,13 +219,12 @@ class Run:
         vocab = self.polished if self.preset.min_gold is not None else self.learned
         if not self.publish:
             return vocab
-        return _publish(self.ws, vocab, True, self.preset.name, "vocabulary")
+        return self._stage("vocabulary", lambda: vocab)
 
     # --- classification -------------------------------------------------------
     @cached_property
     def job_features(self) -> DataFrame:
-        feats = P.job_features(self.packed, self.preset.min_sim)
-        return _publish(self.ws, feats, self.publish, self.preset.name, "job_features")
+        return self._stage("job_features", lambda: P.job_features(self.packed, self.preset.min_sim))
 
     @cached_property
     def phrase_rows(self) -> DataFrame:
@@ -220,8 +232,8 @@ class Run:
 
     @cached_property
     def reduced(self) -> DataFrame:
-        red = P.reduce_job_features(None, self.preset.min_sim, phrase_rows=self.phrase_rows)
-        return _publish(self.ws, red, self.publish, self.preset.name, "job_features")
+        return self._stage("job_features", lambda: P.reduce_job_features(
+            None, self.preset.min_sim, phrase_rows=self.phrase_rows))
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -240,8 +252,7 @@ class Run:
 
     @cached_property
     def occupations(self) -> DataFrame:
-        occ = K.occupation_summary(self.flagged)
-        return _publish(self.ws, occ, self.publish, self.preset.name, "occupation_summary")
+        return self._stage("occupation_summary", lambda: K.occupation_summary(self.flagged))
 
     # --- sectors --------------------------------------------------------------
     @cached_property
@@ -257,7 +268,7 @@ class Run:
         if self.preset.industry == "rule":
             return S.reaggregate_shares(S.section_summary_from_occupations(self.occupations))
         if self.publish:
-            _publish(self.ws, S.missing_occupation_adverts(self.attached), True, self.preset.name,
+            _publish(self.ws, S.missing_occupation_adverts(self.attached), True, self.key,
                      "missing_occupations")
         allocated = S.allocate_to_sectors(self.attached)
         if self.preset.name == "census":
@@ -276,6 +287,10 @@ class Run:
     @cached_property
     def valuation(self) -> DataFrame:
         p = self.preset
+        if self.reuse:
+            path = storage.latest_version(self.spark, self.ws.path(self.key, "valuation"))
+            if path is not None:
+                return self.spark.read.parquet(path)
         base = self.with_alpha
         if p.valuation == "total":
             out = V.share_of_gva(V.value_total(base)).select(*FINAL_COLUMNS)
@@ -287,11 +302,11 @@ class Run:
             out = V.value_capitalisation(base, on_zero="null").select(*FEATURE_COLUMNS)
         else:
             raise ValueError(f"unknown valuation {p.valuation!r}")
-        out = _publish(self.ws, out, self.publish, p.name, "valuation")
+        out = _publish(self.ws, out, self.publish, self.key, "valuation")
         if self.publish:
             if out.isEmpty():
                 raise RuntimeError(f"preset {p.name}: no sector rows joined the accounts")
-            _publish(self.ws, self.unmatched_sectors(), True, p.name, "lost_sectors")
+            _publish(self.ws, self.unmatched_sectors(), True, self.key, "lost_sectors")
         return out
 
     def unmatched_sectors(self) -> DataFrame:

@@ -387,12 +387,13 @@ def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, Tables(spark, tables_dir))
     frames = []
     for name in PRESETS:
-        frames.append((name, Run(spark, tables_dir, name, publish=True, workspace=ws).valuation))
+        frames.append((name, Run(spark, tables_dir, name, reuse=True, workspace=ws).valuation))
     return R.preset_comparison(frames)
 
 
 def _final_valuation(spark, tables_dir) -> DataFrame:
-    return _final(spark, tables_dir, publish=True).valuation
+    """The latest published final valuation for these inputs, built when absent."""
+    return Run(spark, tables_dir, "final", reuse=True).valuation
 
 
 def economy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +401,7 @@ def economy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intensity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _final(spark, tables_dir, publish=True)
+    run = Run(spark, tables_dir, "final", reuse=True)
     return R.intensity_trend(run.occupations, run.valuation)
 
 
@@ -409,13 +410,13 @@ def alpha_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capitalisation_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Run(spark, tables_dir, "features", publish=True).valuation
+    rows = Run(spark, tables_dir, "features", reuse=True).valuation
     return V.capitalisation_sensitivity(rows).select(
         "year", "alpha_scenario", "total_data_investment", "total_gva", "data_investment_share_of_gva")
 
 
 def markup_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.markup_sensitivity(Run(spark, tables_dir, "census", publish=True).valuation)
+    return V.markup_sensitivity(Run(spark, tables_dir, "census", reuse=True).valuation)
 
 
 def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,7 +439,7 @@ def pivot_scenario_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leading rows of the final run's tables as JSON, also written as one text file."""
-    run = _final(spark, tables_dir, publish=True)
+    run = Run(spark, tables_dir, "final", reuse=True)
     snap = R.audit_snapshot(run.vocabulary, run.weights, run.occupations, run.valuation, 2024, 50)
     path = run.ws.path("final", "audit", storage.new_version_id())
     snap.coalesce(1).select(F.to_json(F.struct("dataset", "rank", "row_json")).alias("value")) \
