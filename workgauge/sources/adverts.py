@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType, DoubleType, FloatType, StringType, StructField, StructType, TimestampType,
+    DateType, FloatType, StringType, StructField, StructType, TimestampType,
 )
 from pyspark.errors import AnalysisException
 
