@@ -68,7 +68,7 @@ def restore_universe(packed: DataFrame, flags: DataFrame, soc_mode: str = "regex
         packed.select(*TRIPLE)
         .withColumn("soc4", C.soc4(F.col("soc_2020"), soc_mode))
         .filter(F.col("soc4").isNotNull())
-        .groupBy(*TRIPLE).agg(F.first("soc4").alias("soc4"))
+        .distinct()
     )
     joined = universe.join(flags.drop("soc4"), TRIPLE, "left")
     return joined.select(
