@@ -64,12 +64,10 @@ def restore_universe(packed: DataFrame, flags: DataFrame, soc_mode: str = "regex
     Both sides are grouped on the same three keys, so the left join reuses
     their partitioning.
     """
-    universe = (
-        packed.select(*TRIPLE)
-        .withColumn("soc4", C.soc4(F.col("soc_2020"), soc_mode))
-        .filter(F.col("soc4").isNotNull())
-        .distinct()
-    )
+    code = C.soc4(F.col("soc_2020"), soc_mode)
+    # soc4 is a function of soc_2020, so it is derived after the distinct and the
+    # universe stays hash-partitioned on the three join keys.
+    universe = packed.select(*TRIPLE).filter(code.isNotNull()).distinct().withColumn("soc4", code)
     joined = universe.join(flags.drop("soc4"), TRIPLE, "left")
     return joined.select(
         *TRIPLE, "soc4",
