@@ -70,3 +70,12 @@ def test_gold_similarity_and_polish(spark):
     assert gold["pension"] == pytest.approx(40 / (10 * (16 + 81) ** 0.5))
     kept = {r.phrase for r in W.polish_vocabulary(vocab, W.gold_similarity(vocab, vectors), 0.45).collect()}
     assert kept == {"sql"}
+
+
+def test_term_usage_by_year(spark):
+    rows = [("a", "4152", [("x", 0.9), ("x", 0.9)]), ("b", "2134", [("x", 0.9), ("y", 0.9)]),
+            ("c", "n/a", [("x", 0.9)]), ("d", "9000", [("y", 0.1)])]
+    packed = _packed(spark, rows)
+    vocab = spark.createDataFrame([("x",)], "phrase string")
+    got = {(r.year, r.phrase): (r.adverts, r.year_universe) for r in W.term_usage_by_year(packed, vocab).collect()}
+    assert got == {(2024, "x"): (2, 2)}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..config import CATEGORIES, GOLD_TERMS, REVISED_ANCHORS, TARGET_WORD
 from ..functions import codes as C
 from ..functions import vectors as V
+from ..session import broadcast_if_small
 from .phrases import explode_phrases, phrase_vectors
 
 GROUP_COUNT = {"entry": "count_entry", "database": "count_db", "analytics": "count_ana"}
@@ -193,3 +194,23 @@ def polish_vocabulary(vocab: DataFrame, gold: DataFrame, min_gold: float = 0.45)
     return vocab.join(gold, "phrase").filter(F.col("gold_sim_score") >= F.lit(min_gold)).select(
         "phrase", "global_count", "avg_sim", "relative_share", "gold_sim_score"
     )
+
+
+def term_usage_by_year(packed: DataFrame, vocab: DataFrame, min_sim: float = 0.35,
+                       soc_mode: str = "regex") -> DataFrame:
+    """Per (year, term): distinct valid adverts using the term and their share of the year's V.
+
+    Shows how the use of each learned term moves over time.  V is taken per
+    year (occurrences with sim >= min_sim and a valid code); the vocabulary is
+    a size-checked broadcast.
+    """
+    occ = explode_phrases(packed).filter(F.col("sim") >= F.lit(min_sim))
+    occ = occ.filter(C.soc4(F.col("soc_2020"), soc_mode).isNotNull())
+    per_year = occ.select("year", "job_id").distinct().groupBy("year").agg(F.count("*").alias("year_universe"))
+    terms = broadcast_if_small(vocab.select("phrase").distinct())
+    used = occ.join(terms, "phrase", "left_semi").select("year", "phrase", "job_id").distinct()
+    counts = used.groupBy("year", "phrase").agg(F.count("*").alias("adverts"))
+    return counts.join(per_year, "year").select(
+        "year", "phrase", "adverts", "year_universe",
+        (F.col("adverts") / F.col("year_universe")).alias("share"),
+    )

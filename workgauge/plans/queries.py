@@ -169,6 +169,12 @@ def _publish_path(run: Run, name: str, df: DataFrame) -> str:
     return base
 
 
+def term_usage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly use of each polished vocabulary term (final preset)."""
+    run = _final(spark, tables_dir)
+    return W.term_usage_by_year(run.packed, run.polished, 0.35)
+
+
 def gold_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final(spark, tables_dir).gold
 
@@ -275,6 +281,11 @@ def allocate_to_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final(spark, tables_dir).sectors
 
 
+def missing_occupation_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: adverts of occupations the census lacks, lost by the allocation (final preset)."""
+    return S.missing_occupation_adverts(_final(spark, tables_dir).attached)
+
+
 def validate_sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.validate_sector_summary(S.allocate_to_sectors(_final(spark, tables_dir).attached, keep_null_sector=True))
 
