@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from workgauge.operators import phrases as P
-from workgauge.operators.common import salted_lookup_join
+from workgauge.operators.common import hot_keys, salted_lookup_join
 from workgauge.plans.tables import Tables
 
 from .reference_impl import phrases as brute_phrases
@@ -73,12 +73,23 @@ def test_salted_join_equals_plain_join(spark):
         .alias("key"), F.col("id").alias("rid"))
     right = left.select("key").distinct().withColumn("val", F.length("key"))
     counts = left.groupBy("key").agg(F.count("*").alias("n"))
-    salted = salted_lookup_join(left, right, "key", counts, F.xxhash64("rid"), how="left",
-                                partitions=8, min_hot_rows=10)
+    hot = hot_keys(counts, "key", partitions=8, min_hot_rows=10)
+    assert [h[0] for h in hot] == ["hot"] and hot[0][1] == 3
+    salted = salted_lookup_join(left, right, "key", hot, F.xxhash64("rid"), how="left")
     plain = left.join(right, "key", "left")
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
 
 
+def test_packing_with_hot_phrases_equals_plain(spark):
+    vec = _vectors(spark)
+    adv = _adverts(spark, ["data, data, sql database, data"] * 30 + TEXTS)
+    plain = P.pack_phrases(adv, vec)
+    salted = P.pack_phrases(adv, vec, partitions=4, min_hot_rows=5)
+    assert salted.hot_phrases
+    cols = ["job_id", "n_phrases", "phrases"]
+    assert sorted(plain.select(*cols).collect()) == sorted(salted.select(*cols).collect())
+
+
 def test_job_features_top_list(spark):
     vec = _vectors(spark)
     packed = P.pack_phrases(_adverts(spark, ["sql sql data, data, team, sql sql data"]), vec)

@@ -11,33 +11,41 @@ DEFAULT_FAIR_SHARE_PARTITIONS = 512
 MIN_HOT_ROWS = 50_000
 
 
+def hot_keys(key_counts: DataFrame, key: str, partitions: int = DEFAULT_FAIR_SHARE_PARTITIONS,
+             min_hot_rows: int = MIN_HOT_ROWS) -> list[tuple]:
+    """Keys holding more than 1/``partitions`` of all rows (and at least ``min_hot_rows``).
+
+    ``key_counts`` has one row per key with its row count ``n``.  By
+    construction there are at most ``partitions`` hot keys, so the result is a
+    short list: (key, number of salt buckets) pairs.
+    """
+    total = key_counts.agg(F.sum("n")).first()[0] or 0
+    fair_share = max(-(-total // partitions), min_hot_rows)
+    hot = key_counts.filter(F.col("n") > fair_share).select(
+        key, F.ceil(F.col("n") / F.lit(fair_share)).cast("int").alias("_buckets"))
+    return [tuple(r) for r in hot.limit(partitions + 1).collect()]
+
+
 def salted_lookup_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    key_counts: DataFrame,
+    hot: list[tuple],
     spread: Column,
     how: str = "inner",
-    partitions: int = DEFAULT_FAIR_SHARE_PARTITIONS,
-    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join a large, skewed ``left`` to a ``right`` table unique on ``key``.
 
-    ``key_counts`` gives the number of left rows per key (``key``, ``n``).  A key
-    is hot when it holds more than 1/``partitions`` of all left rows (and at least
-    ``min_hot_rows``); by construction there are at most ``partitions`` hot keys,
-    so the hot table is broadcast with a proven bound.  Left rows of a hot key are
-    dealt over ceil(n / fair share) salt buckets by ``spread`` (a deterministic
-    hash of row identity) and the matching right row is replicated once per
-    bucket, so no single task receives a hot key whole.
+    ``hot`` lists the hot keys with their bucket counts (see :func:`hot_keys`).
+    Without hot keys this is a plain join.  Otherwise left rows of a hot key are
+    dealt over its buckets by ``spread`` (a deterministic hash of row identity)
+    and the matching right row is replicated once per bucket, so no single task
+    receives a hot key whole.  The hot table is tiny and broadcast.
     """
-    total = key_counts.select(F.sum("n")).scalar()
-    fair_share = F.greatest(F.ceil(total / F.lit(partitions)), F.lit(min_hot_rows))
-    hot = (
-        key_counts.filter(F.col("n") > fair_share)
-        .select(key, F.ceil(F.col("n") / fair_share).cast("int").alias("_buckets"))
-    )
-    hot_b = F.broadcast(hot)
+    if not hot:
+        return left.join(right, key, how)
+    key_type = left.schema[key].dataType.simpleString()
+    hot_b = F.broadcast(left.sparkSession.createDataFrame(hot, f"{key} {key_type}, _buckets int"))
     salted_left = (
         left.join(hot_b, key, "left")
         .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))

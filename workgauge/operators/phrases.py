@@ -18,7 +18,9 @@ from ..config import TARGET_WORD
 from ..functions import text as T
 from ..functions import vectors as V
 from ..session import broadcast_if_small, spread_rows
-from .common import salted_lookup_join, top_k_per_group
+from .common import (
+    DEFAULT_FAIR_SHARE_PARTITIONS, MIN_HOT_ROWS, hot_keys, salted_lookup_join, top_k_per_group,
+)
 
 ROW_ID = "row_id"
 META = ["job_id", "date", "year", "month", "soc_2020"]
@@ -92,26 +94,25 @@ def pack_phrases(
     vectors: DataFrame,
     mode: str = "digits",
     target: str = TARGET_WORD,
-    persist_occurrences: bool = False,
+    partitions: int = DEFAULT_FAIR_SHARE_PARTITIONS,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """One row per advert row with its scored phrases in text order.
 
     Output: row_id, job_id, date, year, month, soc_2020, n_phrases (all
     occurrences, scored or not) and phrases array<struct<pos, phrase, sim>>,
-    empty (never null) when the row has no scored phrase.  With
-    ``persist_occurrences`` the chunker output is kept between its two uses
-    (counting distinct phrases and joining scores back), so the text is chunked
-    once; callers that do so must unpersist ``result.occurrences`` afterwards.
+    empty (never null) when the row has no scored phrase.
+
+    The per-phrase occurrence counts are kept (persisted) between their uses:
+    the distinct phrases to score and the hot-phrase check.  Callers that
+    finish with the result should call ``result.release()``.
     """
     rows = spread_rows(with_row_ids(adverts), ROW_ID)
     occ = phrase_occurrences(rows, mode)
-    if persist_occurrences:
-        occ = occ.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = occ.groupBy("phrase").agg(F.count("*").alias("n"))
+    counts = occ.groupBy("phrase").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_keys(counts, "phrase", partitions, min_hot_rows)
     scores = score_phrases(counts.select("phrase"), vectors, target)
-    scored = salted_lookup_join(
-        occ, scores, "phrase", counts, F.xxhash64(ROW_ID, "pos"), how="left",
-    )
+    scored = salted_lookup_join(occ, scores, "phrase", hot, F.xxhash64(ROW_ID, "pos"), how="left")
     occ_part = scored.select(
         ROW_ID,
         F.lit(None).cast("struct<job_id:string,date:date,year:int,month:int,soc_2020:string>").alias("m"),
@@ -130,8 +131,8 @@ def pack_phrases(
         F.array_sort(F.collect_list("p")).alias("phrases"),
     )
     result = packed.select(ROW_ID, *[F.col("m")[c].alias(c) for c in META], "n_phrases", "phrases")
-    if persist_occurrences:
-        result.occurrences = occ
+    result.release = counts.unpersist
+    result.hot_phrases = hot
     return result
 
 

@@ -121,11 +121,11 @@ def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Work
     vectors = tables.vectors()
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
-        packed = P.pack_phrases(tables.adverts(chunk), vectors, mode, target, persist_occurrences=True)
+        packed = P.pack_phrases(tables.adverts(chunk), vectors, mode, target)
         try:
             ds.write_years(packed.drop(P.ROW_ID), chunk)
         finally:
-            packed.occurrences.unpersist()
+            packed.release()
     stored = ds.read(years)
     if stored is None:
         stored = spark.createDataFrame([], PACKED_SCHEMA)

@@ -34,7 +34,9 @@ def batch_contribution(batch: DataFrame, vocab_terms: DataFrame, vectors: DataFr
     packed = P.pack_phrases(adverts, vectors)
     matched = K.match_vocabulary(packed, vocab_terms, min_sim).select(*K.TRIPLE, "phrase")
     universe = packed.select(*K.TRIPLE, F.lit(None).cast("string").alias("phrase"))
-    return matched.unionByName(universe).distinct()
+    out = matched.unionByName(universe).distinct()
+    out.release = packed.release
+    return out
 
 
 def summary_from_state(state: DataFrame, threshold: int = 3, anchors=REVISED_ANCHORS,
@@ -72,7 +74,10 @@ def start_occupation_summary_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         contribution = batch_contribution(batch, terms, vectors, min_sim)
-        contribution.write.mode("overwrite").parquet(f"{base}/state/batch={batch_id}")
+        try:
+            contribution.write.mode("overwrite").parquet(f"{base}/state/batch={batch_id}")
+        finally:
+            contribution.release()
         state = spark.read.schema(STATE_SCHEMA).parquet(f"{base}/state")
         storage.publish_version(summary_from_state(state, threshold, anchors), f"{base}/summary")
 
