@@ -108,27 +108,29 @@ def pack_phrases(
     finish with the result should call ``result.release()``.
     """
     rows = spread_rows(with_row_ids(adverts), ROW_ID)
-    occ = phrase_occurrences(rows, mode)
-    counts = occ.groupBy("phrase").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-    hot = hot_keys(counts, "phrase", partitions, min_hot_rows)
-    scores = score_phrases(counts.select("phrase"), vectors, target)
-    scored = salted_lookup_join(occ, scores, "phrase", hot, F.xxhash64(ROW_ID, "pos"), how="left")
-    occ_part = scored.select(
-        ROW_ID,
-        F.lit(None).cast("struct<job_id:string,date:date,year:int,month:int,soc_2020:string>").alias("m"),
-        F.lit(1).alias("is_occ"),
-        F.when(F.col("sim").isNotNull(), F.struct("pos", "phrase", "sim")).alias("p"),
-    )
-    meta_part = rows.select(
-        ROW_ID,
-        F.struct(*META).alias("m"),
-        F.lit(0).alias("is_occ"),
-        F.lit(None).cast(PHRASE_STRUCT).alias("p"),
+    # One lineage carries everything regrouped by row id: the row's metadata
+    # rides on its first occurrence, and a row without phrases keeps one row
+    # (posexplode_outer).  Row ids therefore never have to agree between two
+    # evaluations of the input.
+    occ = rows.select(ROW_ID, F.struct(*META).alias("_m"),
+                      F.posexplode_outer(T.phrases(F.col("full_text"), mode)).alias("pos", "phrase"))
+    occ = occ.select(
+        ROW_ID, "pos", "phrase",
+        F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.col("_m")).alias("m"),
+        # Join key: the phrase, or for a row without phrases a unique key that
+        # no phrase can equal (phrases never hold control characters).
+        F.coalesce(F.col("phrase"), F.concat(F.lit("\u0000"), F.col(ROW_ID).cast("string"))).alias("_k"),
     )
-    packed = occ_part.unionByName(meta_part).groupBy(ROW_ID).agg(
+    counts = (occ.filter(F.col("phrase").isNotNull()).groupBy("phrase").agg(F.count("*").alias("n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    hot = hot_keys(counts, "phrase", partitions, min_hot_rows)
+    scores = score_phrases(counts.select("phrase"), vectors, target).select(F.col("phrase").alias("_k"), "sim")
+    scored = salted_lookup_join(occ, scores, "_k", hot, F.xxhash64(ROW_ID, "pos"), how="left")
+    packed = scored.groupBy(ROW_ID).agg(
         F.max("m").alias("m"),
-        F.sum("is_occ").cast("int").alias("n_phrases"),
-        F.array_sort(F.collect_list("p")).alias("phrases"),
+        F.count("phrase").cast("int").alias("n_phrases"),
+        F.array_sort(F.collect_list(F.when(F.col("sim").isNotNull(), F.struct("pos", "phrase", "sim"))))
+        .alias("phrases"),
     )
     result = packed.select(ROW_ID, *[F.col("m")[c].alias(c) for c in META], "n_phrases", "phrases")
     result.release = counts.unpersist

@@ -35,10 +35,12 @@ def assign_balanced(df: DataFrame, pool, seed: int = 42, buckets: int = DEAL_BUC
     single-partition sort.  Code counts then differ by at most one.
     """
     pool = list(pool)
-    rid = F.monotonically_increasing_id()
-    keyed = df.withColumn("_rid", rid).withColumn("_h", F.xxhash64(F.lit(seed), F.col("_rid")))
+    # A seeded hash of the row's content orders the deal; every evaluation of
+    # the input reproduces it, so bucket sizes and ranks always agree.  Rows of
+    # equal content are interchangeable, so their order among themselves is free.
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]))
     keyed = keyed.withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy("_h", "_rid")) - 1)
+    ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy("_h")) - 1)
     sizes = keyed.groupBy("_b").agg(F.count("*").alias("_n"))
     offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
     dealt = ranked.join(F.broadcast(offsets), "_b")

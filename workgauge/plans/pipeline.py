@@ -77,7 +77,7 @@ def packed_dataset(spark: SparkSession, workspace: Workspace, mode: str = "digit
                    target: str = TARGET_WORD) -> storage.YearlyDataset:
     """The stored packed phrases for one chunker configuration."""
     cfg = {"step": "packed_phrases", "mode": mode, "target": target, "stop_words": STOP_WORDS,
-           "cut": T.CUT_CHARS, "stop": T.stop_word_pattern(), "layout": 2}
+           "cut": T.CUT_CHARS, "stop": T.stop_word_pattern(), "layout": 3}
     return storage.YearlyDataset(spark, workspace.path("packed_phrases", storage.config_hash(cfg)))
 
 
