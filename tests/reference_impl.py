@@ -19,7 +19,7 @@ def _kind(ch: str) -> str:
 
 
 def phrases(text, mode: str = "digits", max_chars: int = 100) -> list[str]:
-    """The contract of the rule-based chunker, character by character."""
+    """The rule-based chunker stated character by character."""
     runs, current, word = [], [], []
 
     def end_word():

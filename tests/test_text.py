@@ -31,7 +31,7 @@ def _spark_phrases(spark, texts, mode="digits"):
     return {r["i"]: list(r["p"]) for r in rows}
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     got = _spark_phrases(spark, ["SQL database and data, data"])
     assert got[0] == ["sql database", "data", "data"]
     got = _spark_phrases(spark, ["Python3 and SQL"], "truncate")

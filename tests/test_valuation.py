@@ -11,7 +11,7 @@ def _row(spark, comp=1000.0, gva=2000.0, sector="J", shares=(1.0, 2.0, 3.0, 10.0
         "data_entry_share double, database_share double, data_analytics_share double")
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     base = V.attach_alpha(_row(spark))
     cap = V.value_capitalisation(base).collect()[0]
     assert cap.total_data_investment == pytest.approx(35.0)
