@@ -1,0 +1,21 @@
+"""Named jobs over a folder of tables; each takes (spark, tables_dir) and returns a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from workgauge.llm.substring_dedup import remove_repeated_passages
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 or more words that occur more than once in ``documents``.
+
+    Per document: its word count, the words removed and the SHA-256 of what is kept.
+    """
+    found = remove_repeated_passages(table(spark, tables_dir, "documents"), width=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
