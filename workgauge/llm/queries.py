@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workgauge.llm import byte_bpe
 from workgauge.llm.substring_dedup import remove_repeated_passages
 
 
@@ -19,3 +20,19 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     found = remove_repeated_passages(table(spark, tables_dir, "documents"), width=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every text of ``documents`` with the 50k byte-level vocabulary and decode it again.
+
+    Per document: its number of tokens and the SHA-256 of its ids (decimal,
+    joined by commas) and of the decoded text.
+    """
+    shared = byte_bpe.vocabulary(spark)
+    ids = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), shared).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), shared), 256).alias("decoded_sha256"),
+    )
