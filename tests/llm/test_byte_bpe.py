@@ -36,6 +36,8 @@ def test_columns_round_trip(spark):
     rows = ids.withColumn("back", byte_bpe.decode_ids(F.col("found"), shared)).orderBy("doc_id").collect()
     assert [list(r.found) for r in rows] == expected(ODD)
     assert [r.back for r in rows] == [t or "" for t in ODD]
+    both = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), shared).alias("c")).orderBy("doc_id").collect()
+    assert [(list(r.c.ids), r.c.decoded) for r in both] == [(list(r.found), r.back) for r in rows]
     assert ids.limit(0).count() == 0
 
 

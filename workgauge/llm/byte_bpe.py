@@ -59,7 +59,7 @@ class ByteBpe:
         self.singles = [self.ids[bytes([b])] for b in range(256)]
         self.pieces = regex.compile(PIECES)
         self.splits = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.rows = DistinctRows(lambda many: [self.encode(x.decode()) for x in many])
+        self.rows = DistinctRows(lambda many: [self.encode(x.decode()) for x in many], limit=600_000)
         self.memo: dict[str, list[int]] = {}
         size = max(self.strings) + 1
         lengths = np.array([len(self.strings.get(i, b"")) for i in range(size)])
@@ -107,7 +107,7 @@ class ByteBpe:
             for piece in self.pieces.findall(part):
                 ids = self.memo.get(piece)
                 if ids is None:
-                    if len(self.memo) > 500_000:
+                    if len(self.memo) > 100_000:
                         self.memo.clear()
                     ids = self.memo[piece] = self.merge(piece.encode())
                 out += ids
@@ -202,3 +202,19 @@ def decode_ids(ids: Column, shared) -> Column:
         return loaded(shared).decode_all(rows)
 
     return decode(ids)
+
+
+def round_trip(text: Column, shared) -> Column:
+    """``struct<ids, decoded>``: a text's token ids and the text decoded from them, in one pass.
+
+    The ids are those of ``encode_text``, the text that of ``decode_ids``; one
+    Python worker holds the vocabulary for both.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = loaded(shared)
+        ids = bpe.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, bpe.decode_all(ids)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text.cast("string"))

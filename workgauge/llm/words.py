@@ -23,6 +23,9 @@ BYTE_BASE = 0x9E3779B97F4A7C15 | 1
 WORD_BASE = 0xC2B2AE3D27D4EB4F | 1
 CHUNK_BYTES = 2 << 20
 
+FILLED = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+PLAIN = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -88,27 +91,44 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def scan(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Hash every word of every text; ``fold_case`` lower-cases A to Z first."""
-    raw, offsets = text_bytes(texts)
+def word_edges(raw: np.ndarray, offsets: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions where words start and end (exclusive); a text's end also ends its last word.
+
+    ``plain`` words consist of ASCII letters, digits and all characters outside
+    ASCII, so punctuation separates them too.
+    """
     if not len(raw):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    inside = (raw != 32) & ((raw < 9) | (raw > 13))
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    inside = (PLAIN if plain else FILLED)[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)
-    edge[offsets] = True  # a text's end also ends its last word
+    edge[offsets] = True
     before = np.empty(len(raw), dtype=bool)
     before[0], before[1:] = False, inside[:-1]
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
     after = np.empty(len(raw), dtype=bool)
     after[-1], after[:-1] = False, inside[1:]
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    if fold_case:
-        raw = np.where((raw >= 65) & (raw <= 90), raw | 32, raw)
-    power, inverse = powers(BYTE_BASE, len(raw))
+    return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
+
+
+def fold(raw: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return np.where((raw >= 65) & (raw <= 90), raw | 32, raw)
+
+
+def hash_bytes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    power, inverse = powers(BYTE_BASE, len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[: len(raw)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def scan(texts: pa.Array, fold_case: bool = False, plain: bool = False) -> Words:
+    """Hash every word of every text; ``fold_case`` lower-cases A to Z first."""
+    raw, offsets = text_bytes(texts)
+    starts, ends = word_edges(raw, offsets, plain)
+    if fold_case:
+        raw = fold(raw)
+    return Words(hash_bytes(raw, starts, ends), np.searchsorted(starts, offsets))
 
 
 def spans(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +139,7 @@ def spans(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     power, inverse = powers(WORD_BASE, n)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(words.hashes * power[:n], out=sums[1:])
-    fits = np.ones(n + 1, dtype=np.int32)
-    fits[:] = 0
+    fits = np.zeros(n + 1, dtype=np.int32)
     counts = words.counts
     long = counts >= width
     np.add.at(fits, words.first[:-1][long], 1)
