@@ -16,11 +16,12 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workgauge.llm import words
 from workgauge.llm.distinct import DistinctRows
+from workgauge.llm.tables import table
 
 # White space as the split pattern of the tokenizer sees it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -218,3 +219,18 @@ def round_trip(text: Column, shared) -> Column:
         return pa.StructArray.from_arrays([ids, bpe.decode_all(ids)], ["ids", "decoded"])
 
     return both.asNondeterministic()(text.cast("string"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every text of ``documents`` with the 50k byte-level vocabulary and decode it again.
+
+    Per document: its number of tokens and the SHA-256 of its ids (decimal,
+    joined by commas) and of the decoded text.
+    """
+    coded = round_trip(F.col("text"), vocabulary(spark))
+    return table(spark, tables_dir, "documents").select("doc_id", coded.alias("coded")).select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
