@@ -114,11 +114,17 @@ def fold(raw: np.ndarray) -> np.ndarray:
     return np.where((raw >= 65) & (raw <= 90), raw | 32, raw)
 
 
-def hash_bytes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes."""
+def prefix(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix sums and inverse powers from which the hash of any span of the bytes follows."""
     power, inverse = powers(BYTE_BASE, len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[: len(raw)], out=sums[1:])
+    return sums, inverse
+
+
+def hash_bytes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    sums, inverse = prefix(raw)
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
