@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 16 << 20
+from workgauge.llm.tables import PART_BYTES, part_count
 
 RANGES = "range int, part int, hashes binary"
 FLAGS = "part int, range int, n int, shared binary"
@@ -25,9 +25,8 @@ FLAGS = "part int, range int, n int, shared binary"
 
 def deal_parts(docs: DataFrame, id_col: str, text_col: str, columns: list[str],
                part_bytes: int = PART_BYTES) -> tuple[DataFrame, int]:
-    """``columns`` of every row with its ``part``, and the number of parts (text bytes / part_bytes)."""
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    parts = int(size // part_bytes) + 1
+    """``columns`` of every row with its ``part``, and the number of parts."""
+    parts = part_count(docs, text_col, part_bytes)
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     return docs.select(*columns, F.pmod(key, F.lit(parts)).cast("int").alias("part")), parts
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workgauge.llm import shared_hashes, words
-from workgauge.llm.tables import table
+from workgauge.llm.tables import PART_BYTES, table
 
 SCHEMA = "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"
 
@@ -36,7 +36,7 @@ def window_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "doc_id",
-                             text_col: str = "text", part_bytes: int = shared_hashes.PART_BYTES) -> DataFrame:
+                             text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per input row: ``doc_id, n_words, n_removed, removed, kept_text``.
 
     ``removed`` lists the removal intervals as word numbers (end exclusive) and
