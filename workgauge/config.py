@@ -8,7 +8,7 @@ reproduced by name.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Occupation codes (four-digit SOC 2020) known to do data work, per category.
 # Revised groups, used by the default method.
@@ -104,6 +104,8 @@ class Preset:
     industry:    'census' allocates occupations to sectors with census weights,
                  'rule' maps the first code digit to a section.
     valuation:   'total', 'mixed', 'components' or 'capitalisation'.
+    daily_phrase_rows: count phrases per dated advert from rows stored by day.
+    reaverage:   weigh the sector shares by adverts once more after the allocation.
     money_scale: 1 keeps accounts in millions, 1e6 converts them to pounds.
     """
 
@@ -122,7 +124,8 @@ class Preset:
     min_gold: float | None = None
     years: tuple[int, ...] = ADVERT_YEARS
     accounts_year: int = ACCOUNTS_YEAR
-    extra: dict = field(default_factory=dict)
+    daily_phrase_rows: bool = False
+    reaverage: bool = False
 
     def with_(self, **kw) -> "Preset":
         return replace(self, **kw)
@@ -153,6 +156,7 @@ PRESETS: dict[str, Preset] = {
     "census": Preset(
         name="census", min_sim=0.45, intensive_at=3, flag_mode="occurrences",
         anchors=LEGACY_ANCHORS, soc_mode="prefix", industry="census", valuation="components",
+        daily_phrase_rows=True, reaverage=True,
         money_scale=MILLIONS,
     ),
     "features": Preset(

@@ -28,6 +28,6 @@ def scale(a: Column, factor: Column) -> Column:
 
 
 def cosine(a: Column, b: Column) -> Column:
-    """Cosine similarity; null when either vector has zero length."""
+    """Cosine similarity, kept within [-1, 1]; null when either vector has zero length."""
     na, nb = norm(a), norm(b)
-    return F.when((na > 0) & (nb > 0), dot(a, b) / (na * nb))
+    return F.when((na > 0) & (nb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot(a, b) / (na * nb))))

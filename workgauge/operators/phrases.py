@@ -62,15 +62,16 @@ def phrase_vectors(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_
 
     Words are the parts of the phrase between single spaces and match the word
     table exactly; a word occurring twice counts twice.  Phrases without a
-    matched word get no row.  The word table is broadcast after a size check;
-    the explode, join and aggregate run in one stage on the phrase
-    partitioning, so the vectors are summed in word order.
+    matched word get no row.  The word table is broadcast after a size check.
+    Vectors are summed in word order however the join runs, so a score does not
+    depend on the size of the table.
     """
     usable = broadcast_if_small(usable_vectors(vectors, target),
                                 row_bytes=F.size("vector") * 8 + F.length("word") + 48)
-    words = phrases.select("phrase", F.explode(F.split("phrase", " ")).alias("word"))
+    words = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("at", "word"))
     matched = words.join(usable, "word")
-    grouped = matched.groupBy("phrase").agg(F.collect_list("vector").alias("_vs"))
+    grouped = matched.groupBy("phrase").agg(F.array_sort(F.collect_list(F.struct("at", "vector"))).alias("_ws"))
+    grouped = grouped.select("phrase", F.transform("_ws", lambda w: w["vector"]).alias("_vs"))
     mean = V.scale(V.vector_sum(F.col("_vs")), F.lit(1.0) / F.size("_vs"))
     return grouped.select("phrase", mean.alias("vec"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..config import ADVERT_YEARS, PRESETS, STOP_WORDS, TARGET_WORD, Preset
 from ..functions import text as T
+from ..functions.codes import parse_iso_date
 from ..operators import classify as K
 from ..operators import phrases as P
 from ..operators import sectors as S
@@ -50,20 +51,41 @@ FEATURE_COLUMNS = [
 ]
 
 
+# Part of the key of every stored stage; raise it when a formula changes.
+METHOD_VERSION = 2
+
+
 class Workspace:
-    """Where a run stores its stages: ``<work folder>/workgauge/<input id>/...``.
+    """Where a run stores its stages, under ``<work folder>/workgauge``.
 
-    The input id hashes the table folder and its file list, so runs over
-    different inputs never share stored stages.
+    Stored stages are keyed by the files they were made from (path, size and
+    modification time), so changed inputs never meet old results.  Packed
+    phrases depend on the adverts and word vectors only.
     """
 
     def __init__(self, spark: SparkSession, tables: Tables, root: str | None = None):
         self.spark = spark
+        self.tables = tables
         self.root = (root or f"{work_dir(spark)}/workgauge").rstrip("/")
-        files = []
-        for name in ("adverts", "word_vectors", "census_matrix", "supply_use"):
-            files += sorted(spark.read.parquet(tables.path(name)).inputFiles())
-        self.inputs_id = storage.config_hash({"root": tables.root, "files": files})
+
+    def table_id(self, name: str) -> int | None:
+        row = storage.files_id(self.spark.read.parquet(self.tables.path(name))).first()
+        return row["id"] if row else None
+
+    @cached_property
+    def vectors_id(self) -> int | None:
+        return self.table_id("word_vectors")
+
+    @cached_property
+    def inputs_id(self) -> str:
+        names = ("adverts", "census_matrix", "supply_use")
+        return storage.config_hash({"root": self.tables.root, "method": METHOD_VERSION, "vectors": self.vectors_id,
+                                    "tables": {n: self.table_id(n) for n in names}})
+
+    def advert_years(self) -> dict[int, str]:
+        """An id of the advert files that hold each year."""
+        dated = self.tables.raw_adverts().withColumn("year", F.year(parse_iso_date(F.col("date"))))
+        return {r["year"]: str(r["id"]) for r in storage.files_id(dated, "year").collect()}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, self.inputs_id, *parts])
@@ -77,24 +99,28 @@ def packed_dataset(spark: SparkSession, workspace: Workspace, mode: str = "digit
                    target: str = TARGET_WORD) -> storage.YearlyDataset:
     """The stored packed phrases for one chunker configuration."""
     cfg = {"step": "packed_phrases", "mode": mode, "target": target, "stop_words": STOP_WORDS,
-           "cut": T.CUT_CHARS, "stop": T.stop_word_pattern(), "layout": 3}
-    return storage.YearlyDataset(spark, workspace.path("packed_phrases", storage.config_hash(cfg)))
+           "cut": T.CUT_CHARS, "stop": T.stop_word_pattern(), "method": METHOD_VERSION,
+           "vectors": workspace.vectors_id, "root": workspace.tables.root}
+    return storage.YearlyDataset(spark, f"{workspace.root}/packed_phrases/{storage.config_hash(cfg)}")
 
 
 def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFrame, years) -> DataFrame:
     """Scored phrase rows stored by year and day (one folder per posting date).
 
     Rows are rebalanced by day before the write, so each day folder gets few
-    files of a useful size.  Years already stored are not written again.
+    files of a useful size.  A year is written again when its packed phrases
+    have been replaced.
     """
-    base = packed_dataset(spark, workspace).base + "_rows_by_day"
-    ds = storage.YearlyDataset(spark, base, partition_by=("year", "date"))
+    source = packed_dataset(spark, workspace)
+    ds = storage.YearlyDataset(spark, source.base + "_rows_by_day", partition_by=("year", "date"))
     years = sorted(set(years))
-    pending = [y for y in years if y not in ds.completed_years()]
+    versions = {y: m["version"] for y, m in source.current().items()}
+    done = ds.completed_years(versions)
+    pending = [y for y in years if y not in done]
     if pending:
         rows = packed.filter(F.col("year").isin(pending)).select(
             "year", "date", "job_id", "soc_2020", P.ROW_ID, F.inline("phrases"))
-        ds.write_years(rows, pending)
+        ds.write_years(rows, pending, versions)
     stored = ds.read(years)
     if stored is None:
         stored = spark.createDataFrame([], "year int, date date, job_id string, soc_2020 string, "
@@ -104,26 +130,26 @@ def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFra
 
 def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Workspace,
                             years=ADVERT_YEARS, force: bool = False, mode: str = "digits",
-                            target: str = TARGET_WORD, years_per_job: int | None = None) -> DataFrame:
+                            target: str = TARGET_WORD, years_per_job: int = 1) -> DataFrame:
     """Score and pack every advert's phrases, stored by year and month.
 
-    A year whose output is complete for the same parameters is skipped unless
-    ``force``.  Pending years are extracted ``years_per_job`` at a time (all in
-    one job by default, which scans the adverts and scores each distinct
-    phrase once); each finished job marks its years complete.  A failing job
-    raises and leaves its years unmarked.  Returns the stored rows of ``years``.
+    A year whose output is complete for the same parameters and advert files is
+    skipped unless ``force``.  Pending years are extracted ``years_per_job`` at a
+    time; more years in a job score phrases they share once, but are lost
+    together when it fails.  A failing job raises and leaves what was stored
+    before in place.  Returns the stored rows of ``years``.
     """
     ds = packed_dataset(spark, workspace, mode, target)
     years = sorted(set(years))
-    done = set() if force else ds.completed_years()
+    inputs = workspace.advert_years()
+    done = set() if force else ds.completed_years(inputs)
     pending = [y for y in years if y not in done]
-    step = years_per_job or max(len(pending), 1)
     vectors = tables.vectors()
-    for i in range(0, len(pending), step):
-        chunk = pending[i:i + step]
+    for i in range(0, len(pending), years_per_job):
+        chunk = pending[i:i + years_per_job]
         packed = P.pack_phrases(tables.adverts(chunk), vectors, mode, target)
         try:
-            ds.write_years(packed.drop(P.ROW_ID), chunk)
+            ds.write_years(packed.drop(P.ROW_ID), chunk, inputs)
         finally:
             packed.release()
     stored = ds.read(years)
@@ -142,8 +168,8 @@ def _publish(ws: Workspace, df: DataFrame, publish: bool, *parts: str) -> DataFr
     """
     if not publish:
         return materialize(df)
-    path = storage.publish_version(df, ws.path(*parts))
-    return ws.spark.read.parquet(path)
+    storage.publish_version(df, ws.path(*parts))
+    return storage.read_latest(ws.spark, ws.path(*parts))
 
 
 class Run:
@@ -189,7 +215,8 @@ class Run:
 
     @cached_property
     def packed(self) -> DataFrame:
-        return extract_phrases_by_year(self.spark, self.tables, self.ws, self.preset.years, self.force)
+        years = self.preset.years
+        return extract_phrases_by_year(self.spark, self.tables, self.ws, years, self.force, years_per_job=len(years))
 
     @cached_property
     def exploded(self) -> DataFrame:
@@ -216,10 +243,8 @@ class Run:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """The vocabulary used for flags: polished when the preset polishes."""
-        vocab = self.polished if self.preset.min_gold is not None else self.learned
-        if not self.publish:
-            return vocab
-        return self._stage("vocabulary", lambda: vocab)
+        build = lambda: self.polished if self.preset.min_gold is not None else self.learned
+        return self._stage("vocabulary", build) if self.publish else build()
 
     # --- classification -------------------------------------------------------
     @cached_property
@@ -242,7 +267,7 @@ class Run:
         if p.flag_mode == "distinct_terms":
             return K.classify_by_terms(self.packed, self.vocabulary, p.min_sim, p.intensive_at,
                                        p.anchors, p.soc_mode)
-        if p.name == "census":
+        if p.daily_phrase_rows:
             return K.flag_occurrence_counts(self.reduced, "n_chunks_data", p.intensive_at, p.anchors, p.soc_mode)
         if p.industry == "rule":
             return K.flag_occurrence_counts(self.job_features, "n_chunks_data", p.intensive_at, p.anchors,
@@ -268,12 +293,15 @@ class Run:
         if self.preset.industry == "rule":
             return S.reaggregate_shares(S.section_summary_from_occupations(self.occupations))
         if self.publish:
-            _publish(self.ws, S.missing_occupation_adverts(self.attached), True, self.key,
-                     "missing_occupations")
+            self.report_missing_occupations()
         allocated = S.allocate_to_sectors(self.attached)
-        if self.preset.name == "census":
-            return _reaverage(allocated)
-        return allocated
+        if self.preset.reaverage:
+            allocated = _reaverage(allocated)
+        return self._stage("sector_summary", lambda: allocated) if self.publish else allocated
+
+    def report_missing_occupations(self) -> DataFrame:
+        """Publish, per year, the adverts of occupations that the census lacks."""
+        return _publish(self.ws, S.missing_occupation_adverts(self.attached), True, self.key, "missing_occupations")
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -302,10 +330,13 @@ class Run:
             out = V.value_capitalisation(base, on_zero="null").select(*FEATURE_COLUMNS)
         else:
             raise ValueError(f"unknown valuation {p.valuation!r}")
-        out = _publish(self.ws, out, self.publish, self.key, "valuation")
         if self.publish:
+            # Checked before it is published, so that readers keep the last good version.
+            out = materialize(out)
             if out.isEmpty():
                 raise RuntimeError(f"preset {p.name}: no sector rows joined the accounts")
+        out = _publish(self.ws, out, self.publish, self.key, "valuation")
+        if self.publish:
             _publish(self.ws, self.unmatched_sectors(), True, self.key, "lost_sectors")
         return out
 

@@ -278,7 +278,9 @@ def attach_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def allocate_to_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _final(spark, tables_dir).sectors
+    run = _final(spark, tables_dir)
+    run.report_missing_occupations()
+    return run.sectors
 
 
 def missing_occupation_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER_SCHEMA = "version string, path string, published_ns long, rows long, config string"
-MARKER_SCHEMA = "year int, config string, rows long, written_ns long"
+MARKER_SCHEMA = "year int, version string, inputs string, rows long, written_ns long"
 
 
 def _missing(exc: AnalysisException) -> bool:
@@ -28,14 +28,6 @@ def _missing(exc: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
-    """Write Parquet, replacing only the partitions present in ``df``."""
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    if by:
-        writer = writer.partitionBy(*by)
-    writer.parquet(path)
-
-
 def config_hash(config: dict) -> str:
     """Stable short hash of the parameters that define a dataset."""
     blob = json.dumps(config, sort_keys=True, default=str).encode()
@@ -91,14 +83,24 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def files_id(df: DataFrame, *by: str) -> DataFrame:
+    """An id of the files behind a scan, per value of the ``by`` columns.
+
+    Path, size and modification time identify a file, so a file that is
+    overwritten under its old name counts as new.  Only the ``by`` columns are read.
+    """
+    meta = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = df.select(*by, *meta).distinct()
+    return files.groupBy(*by).agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time")).alias("id"))
+
+
 @dataclass
 class YearlyDataset:
-    """A dataset stored as ``data/year=Y/...`` with a completion marker per year.
+    """A dataset stored year by year, each write of a year in a folder of its own.
 
-    The folder is keyed by a hash of the parameters that produced it, so
-    changed parameters never reuse stale years.  Only years with a marker are
-    ever read; a year left half-written by a failed job has none and is
-    rewritten by the next run.
+    A log of markers names the folder that holds each year, and what the year
+    was made from.  A year is replaced as a whole by a newer marker, so nothing
+    of the old one stays, and a write that fails leaves the old one in place.
     """
 
     spark: SparkSession
@@ -113,39 +115,60 @@ class YearlyDataset:
     def markers(self) -> str:
         return f"{self.base}/markers"
 
-    def completed_years(self) -> set[int]:
+    def _folder(self, marker) -> str:
+        return f"{self.data}/version={marker['version']}/year={marker['year']}"
+
+    def _readable(self, marker) -> bool:
+        if not marker["rows"]:
+            return True
         try:
-            m = self.spark.read.schema(MARKER_SCHEMA).json(self.markers)
+            self.spark.read.parquet(self._folder(marker))
         except AnalysisException as exc:
             if _missing(exc):
-                return set()
+                return False
             raise
-        return {r["year"] for r in m.select("year").distinct().collect()}
+        return True
 
-    def write_years(self, df: DataFrame, years) -> None:
-        """Replace the year/month partitions of ``years`` from ``df``, then mark each year done."""
+    def current(self) -> dict:
+        """The newest marker of every year whose rows can be read."""
+        try:
+            log = self.spark.read.schema(MARKER_SCHEMA).json(self.markers)
+        except AnalysisException as exc:
+            if _missing(exc):
+                return {}
+            raise
+        newest = log.groupBy("year").agg(F.max_by(F.struct(*log.columns), "written_ns").alias("m"))
+        return {r["m"]["year"]: r["m"] for r in newest.collect() if self._readable(r["m"])}
+
+    def completed_years(self, inputs: dict[int, str] | None = None) -> set[int]:
+        """Years that are stored; with ``inputs``, only those made from the given input ids."""
+        return {y for y, m in self.current().items() if inputs is None or m["inputs"] == inputs.get(y, "")}
+
+    def write_years(self, df: DataFrame, years, inputs: dict[int, str] | None = None) -> None:
+        """Store the rows of ``years`` as their new version, then mark each year done."""
         years = sorted(set(years))
+        version = new_version_id()
         # Rebalance on the partition columns: adaptive execution coalesces small
         # folders into few files and splits large ones to the advisory size.
         rows = df.filter(F.col("year").isin(years)).hint("rebalance", *self.partition_by)
-        (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.data))
-        written = {r["year"]: r["count"] for r in self.read(years, check=False).groupBy("year").count().collect()}
-        now = time.time_ns()
-        record = [(y, self.base, int(written.get(y, 0)), now) for y in years]
-        self.spark.createDataFrame(record, MARKER_SCHEMA).coalesce(1).write.mode("append").json(self.markers)
-
-    def read(self, years, check: bool = True) -> DataFrame | None:
-        """Stored rows of ``years`` (partition-pruned); None when nothing was ever written."""
-        years = sorted(set(years))
-        if check:
-            missing = set(years) - self.completed_years()
-            if missing:
-                raise RuntimeError(f"years not extracted: {sorted(missing)}")
+        path = f"{self.data}/version={version}"
+        rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
         try:
-            df = self.spark.read.parquet(self.data)
+            counts = self.spark.read.parquet(path).groupBy("year").count().collect()
         except AnalysisException as exc:
-            if _missing(exc):
-                return None
-            raise
-        return df.filter(F.col("year").isin(years))
+            if not _missing(exc):
+                raise
+            counts = []
+        written, now = {r["year"]: r["count"] for r in counts}, time.time_ns()
+        record = [(y, version, (inputs or {}).get(y, ""), int(written.get(y, 0)), now) for y in years]
+        self.spark.createDataFrame(record, MARKER_SCHEMA).coalesce(1).write.mode("append").json(self.markers)
+
+    def read(self, years) -> DataFrame | None:
+        """Stored rows of ``years``; None when they have none.  Raises when a year is not stored."""
+        years, held = sorted(set(years)), self.current()
+        if missing := [y for y in years if y not in held]:
+            raise RuntimeError(f"years not extracted: {missing}")
+        folders = [self._folder(held[y]) for y in years if held[y]["rows"]]
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.data).parquet(*folders).drop("version")
