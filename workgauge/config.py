@@ -118,7 +118,6 @@ class Preset:
     industry: str
     valuation: str
     money_scale: float
-    learn_vocabulary: bool = False
     min_lift: float = 10.0
     min_count: int = 500
     min_gold: float | None = None
@@ -135,18 +134,18 @@ PRESETS: dict[str, Preset] = {
     "final": Preset(
         name="final", min_sim=0.35, intensive_at=3, flag_mode="distinct_terms",
         anchors=REVISED_ANCHORS, soc_mode="regex", industry="census", valuation="total",
-        money_scale=POUNDS, learn_vocabulary=True, min_lift=10.0, min_count=500,
+        money_scale=POUNDS, min_lift=10.0, min_count=500,
         min_gold=0.45,
     ),
     "dictionary_v2": Preset(
         name="dictionary_v2", min_sim=0.35, intensive_at=3, flag_mode="distinct_terms",
         anchors=REVISED_ANCHORS, soc_mode="regex", industry="census", valuation="mixed",
-        money_scale=POUNDS, learn_vocabulary=True, min_lift=10.0, min_count=500,
+        money_scale=POUNDS, min_lift=10.0, min_count=500,
     ),
     "dictionary_v1": Preset(
         name="dictionary_v1", min_sim=0.50, intensive_at=3, flag_mode="distinct_terms",
         anchors=LEGACY_ANCHORS, soc_mode="regex", industry="census", valuation="mixed",
-        money_scale=POUNDS, learn_vocabulary=True, min_lift=10.0, min_count=5,
+        money_scale=POUNDS, min_lift=10.0, min_count=5,
     ),
     "threshold": Preset(
         name="threshold", min_sim=0.50, intensive_at=3, flag_mode="occurrences",

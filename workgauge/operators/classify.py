@@ -19,7 +19,6 @@ SHARE_OF = {
     "database_share": "database_jobs",
     "data_analytics_share": "data_analytics_jobs",
 }
-SUMMARY_COLUMNS = ["total_jobs", *JOBS, *SHARE_OF]
 TRIPLE = ["year", "job_id", "soc_2020"]
 
 

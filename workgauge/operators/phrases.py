@@ -24,7 +24,6 @@ from .common import (
 
 ROW_ID = "row_id"
 META = ["job_id", "date", "year", "month", "soc_2020"]
-PHRASE_STRUCT = "struct<pos:int,phrase:string,sim:double>"
 
 
 def with_row_ids(adverts: DataFrame) -> DataFrame:
@@ -44,11 +43,6 @@ def extract_phrases(adverts: DataFrame, mode: str = "digits") -> DataFrame:
     )
 
 
-def phrase_occurrences(rows: DataFrame, mode: str = "digits") -> DataFrame:
-    """(row_id, pos, phrase) for rows carrying a row id."""
-    return rows.select(ROW_ID, F.posexplode(T.phrases(F.col("full_text"), mode)).alias("pos", "phrase"))
-
-
 def usable_vectors(vectors: DataFrame, target: str = TARGET_WORD) -> DataFrame:
     """Word vectors that can be compared with the target: non-null, same length."""
     target_vec = vectors.filter(F.col("word") == F.lit(target)).select("vector").scalar()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Hash buckets for the balanced deal; each bucket is ranked in its own task.
-DEAL_BUCKETS = 1024
+DEAL_BUCKETS = 1 << 20
 
 
 def sample_uniform(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:

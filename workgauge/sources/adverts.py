@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, FloatType, StringType, StructField, StructType, TimestampType,
 )
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from ..config import ADVERT_YEARS
 from ..functions.codes import parse_iso_date
 
+log = logging.getLogger(__name__)
+
 # Schema of the advert feed as delivered.
 ADVERT_SOURCE_SCHEMA = StructType([
     StructField("job_id", StringType()),
@@ -31,7 +37,6 @@ ADVERT_SOURCE_SCHEMA = StructType([
 ])
 
 ADVERT_COLUMNS = ["job_id", "date", "year", "month", "soc_2020", "job_title", "full_text"]
-CSV_COLUMNS = ["date", "job_id", "soc_2020", "job_title", "full_text"]
 
 # Target schema of conformed feeds, in order.
 CONFORMED_SCHEMA = [
@@ -79,20 +84,18 @@ def read_adverts_csv(spark: SparkSession, root: str, years=ADVERT_YEARS,
                      drop_empty: bool = True) -> DataFrame:
     """Adverts from ``root/<year>/`` folders of multi-line CSV files with a header.
 
-    Fields may span lines and contain doubled quotes; the five method columns
-    are selected by name and the date is parsed as yyyy-MM-dd.
+    Fields may span lines and contain doubled quotes; the date is parsed as
+    yyyy-MM-dd.  The five method columns are selected by name within each year,
+    so years may order their columns differently.
     """
-    paths = [f"{root.rstrip('/')}/{y}" for y in years]
-    df = (
+    reader = (
         spark.read.option("header", True).option("multiLine", True)
         .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
-    out = df.select(
-        parse_iso_date(F.col("date")).alias("date"),
-        "job_id", "soc_2020", "job_title", "full_text",
     )
+    frames = [reader.csv(f"{root.rstrip('/')}/{y}").select(
+        parse_iso_date(F.col("date")).alias("date"), "job_id", "soc_2020", "job_title", "full_text") for y in years]
+    out = reduce(DataFrame.unionByName, frames)
     return drop_empty_text(out) if drop_empty else out
 
 
@@ -132,21 +135,23 @@ class UnionResult:
 def union_years(spark: SparkSession, paths_by_year: dict, skip_unreadable: bool = False) -> UnionResult:
     """Stack per-year Parquet outputs by column name, null-filling absent columns.
 
-    A year whose folder does not exist is skipped and reported; a folder that
-    exists but cannot be read raises unless ``skip_unreadable``, in which case
-    it is counted.
+    A year whose folder does not exist is skipped and reported, in the result
+    and in the log; a folder that exists but cannot be read, such as one with a
+    damaged file, raises unless ``skip_unreadable``, in which case it is counted.
     """
     frames, missing, unreadable = [], [], []
     for year, path in sorted(paths_by_year.items()):
         try:
             frames.append(spark.read.parquet(path))
-        except AnalysisException as exc:
+        except (PySparkException, Py4JJavaError) as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 missing.append(year)
                 continue
             if not skip_unreadable:
                 raise
             unreadable.append(year)
+    if missing or unreadable:
+        log.warning("years skipped: %s without output, %s unreadable", missing, unreadable)
     if not frames:
         return UnionResult(None, missing, unreadable)
     out = frames[0]

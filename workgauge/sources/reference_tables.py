@@ -10,19 +10,27 @@ from pyspark.sql import functions as F
 from ..config import ACCOUNTS_YEAR, MILLIONS
 from ..functions.codes import plain_number
 
-DIVISION_COLUMN = re.compile(r"^div_([0-9]{2})$")
+# ``div_01``, or a number followed by the division's title.
+DIVISION_COLUMN = re.compile(r"^(?:div_)?([0-9]{2})(?![0-9])")
 SOC_AT_START = r"^([0-9]{4})"
 EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A reference table from Parquet, or from CSV with a header where the path ends in ``.csv``."""
+    if path.rstrip("/").lower().endswith(".csv"):
+        return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return spark.read.parquet(path)
+
+
 def census_description_column(df: DataFrame, desc_col: str | None = None) -> str:
     return desc_col or df.columns[0]
 
 
 def read_census(spark: SparkSession, path: str, desc_col: str | None = None) -> DataFrame:
     """(description, soc4, title) per census row; soc4 null without four leading digits."""
-    df = spark.read.parquet(path)
-    d = F.col(census_description_column(df, desc_col))
+    df = read_table(spark, path)
+    d = F.col(f"`{census_description_column(df, desc_col)}`")
     code = F.regexp_extract(d, SOC_AT_START, 1)
     soc4 = F.when(code != "", code)
     rest = F.when(soc4.isNotNull(), F.substring(d, 5, 1 << 30)).otherwise(d)
@@ -33,22 +41,23 @@ def read_census(spark: SparkSession, path: str, desc_col: str | None = None) ->
 def census_cells(spark: SparkSession, path: str, desc_col: str | None = None) -> DataFrame:
     """Long census: (soc4, sic2, n) for every positive whole-number division cell.
 
-    Division columns are those named div_NN; the others (such as the row total)
-    are ignored.  Thousands commas are removed; suppressed or blank cells and
+    Division columns are those named div_NN or headed by their number; the others
+    (such as the row total) are ignored.  Thousands commas are removed; suppressed or blank cells and
     zeros give no row.
     """
-    df = spark.read.parquet(path)
+    df = read_table(spark, path)
     desc = census_description_column(df, desc_col)
-    divisions = [c for c in df.columns if DIVISION_COLUMN.match(c)]
-    code = F.regexp_extract(F.col(desc), SOC_AT_START, 1)
-    base = df.select(F.when(code != "", code).alias("soc4"), *[F.col(c).cast("string") for c in divisions])
+    divisions = {c: m[1] for c in df.columns if (m := DIVISION_COLUMN.match(c)) and c != desc}
+    code = F.regexp_extract(F.col(f"`{desc}`"), SOC_AT_START, 1)
+    cells = [F.col(f"`{c}`").cast("string").alias(number) for c, number in divisions.items()]
+    base = df.select(F.when(code != "", code).alias("soc4"), *cells)
     base = base.filter(F.col("soc4").isNotNull())
-    long = base.unpivot(["soc4"], divisions, "division", "cell")
+    long = base.unpivot(["soc4"], [F.col(f"`{n}`") for n in divisions.values()], "division", "cell")
     digits = F.regexp_replace(F.col("cell"), ",", "")
     n = F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("long"))
     return long.select(
         "soc4",
-        F.regexp_extract(F.col("division"), r"([0-9]{2})$", 1).cast("int").alias("sic2"),
+        F.col("division").cast("int").alias("sic2"),
         n.alias("n"),
     ).filter(F.col("n") > 0)
 
@@ -56,7 +65,7 @@ def census_cells(spark: SparkSession, path: str, desc_col: str | None = None) ->
 def read_accounts(spark: SparkSession, path: str, year: int = ACCOUNTS_YEAR,
                   scale: float = MILLIONS) -> DataFrame:
     """Accounts of one year: (year, sector, gva, comp_emp), money times ``scale``."""
-    df = spark.read.parquet(path)
+    df = read_table(spark, path)
     df = df.filter(F.trim(F.col("year")) == F.lit(str(year)))
     return df.select(
         F.trim(F.col("year")).cast("int").alias("year"),
