@@ -6,7 +6,7 @@ whose shingles are too often missing from all other texts cannot reach the
 threshold with any of them.  The few that remain are grouped by the rare
 shingles they share, so that every linked pair meets in one group; there the
 overlap with the union of the rest of the group is bounded again, and only
-documents that still qualify are compared one by one.
+documents that still qualify are opened.
 
 Links are never listed as pairs: inside a group a search walks from document to
 document over those not reached yet, so thousands of near copies cost little
@@ -16,7 +16,6 @@ more than one pass each.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -31,8 +30,6 @@ from workgauge.session import materialize, work_dir
 
 # One shingle in so many takes part in the first bound; misses among them alone can rule a text out.
 SAMPLE = 3
-# Counters that order shingles from rare to common; a fixed size at any scale.
-COUNTERS, SLICES = 1 << 18, 16
 # Documents compared in one task; larger groups are split.
 BLOCK_DOCS = 20_000
 
@@ -88,86 +85,117 @@ def opened(docs: DataFrame, width: int, percent: int, part_bytes: int) -> DataFr
         bound, "doc_id long, n_shingles long, key binary, shingles binary")
 
 
-def slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(20)).astype(np.int64) % COUNTERS
+def count_holders(parted: DataFrame, ranges: int) -> DataFrame:
+    """Per part and hash range, how many sets hold each shingle, in the order of the part's sorted shingles.
 
+    Parts send each shingle once with its own count, so a shingle in a third of
+    all sets is no more work than any other.
+    """
 
-def count_shingles(sets: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle, at most: one counter stands for all shingles that share its slot."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for x in batch.column("shingles"):
-                total += np.bincount(slots(np.frombuffer(x.as_buffer(), np.uint64)), minlength=COUNTERS)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()),
-                                          "counts": pa.array([x.tobytes() for x in np.split(total, SLICES)], pa.binary())})
+    def send(rows: pa.Table) -> pa.Table:
+        found, times = np.unique(np.concatenate(read_sets(rows)), return_counts=True)
+        at = shared_hashes.cuts(found, ranges)
+        full = np.flatnonzero(np.diff(at)).tolist()
+        return pa.table({
+            "range": pa.array(full, pa.int32()),
+            "part": pa.array([rows.column("part")[0].as_py()] * len(full), pa.int32()),
+            "shingles": pa.array([found[at[i]:at[i + 1]].tobytes() for i in full], pa.binary()),
+            "holders": pa.array([times[at[i]:at[i + 1]].astype(np.uint32).tobytes() for i in full], pa.binary()),
+        })
 
     def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in rows.column("counts"))
-        return pa.table({"slice": rows.column("slice")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        sent = read_sets(rows)
+        _, which = np.unique(np.concatenate(sent), return_inverse=True)
+        own = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("holders")])
+        total = np.minimum(np.bincount(which, own), 2**32 - 1).astype(np.uint32)[which]
+        back = np.split(total, np.cumsum([len(x) for x in sent])[:-1])
+        return pa.table({"part": rows.column("part"), "range": rows.column("range"),
+                         "holders": pa.array([x.tobytes() for x in back], pa.binary())})
 
-    kind = "slice int, counts binary"
-    got = sets.select("shingles").mapInArrow(count, kind).groupBy("slice").applyInArrow(lambda rows: add(rows), kind)
-    parts = sorted((r["slice"], bytes(r["counts"])) for r in got.collect())
-    return np.frombuffer(b"".join(x for _, x in parts), np.int64) if parts else np.zeros(COUNTERS, np.int64)
+    sent = parted.select("part", "shingles").groupBy("part").applyInArrow(
+        lambda rows: send(rows), "range int, part int, shingles binary, holders binary")
+    return sent.groupBy("range").applyInArrow(lambda rows: add(rows), "part int, range int, holders binary")
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, key``: the rarest shingles of each set, so many that linked sets have one in common."""
-    counts = sets.sparkSession.sparkContext.broadcast(count_shingles(sets))
+def read_sets(rows: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
-                x = np.frombuffer(data.as_buffer(), np.uint64)
-                held = counts.value[slots(x)]
-                order = np.lexsort((x, held))[:len(x) - int(needed(len(x), percent)) + 1]
-                order = order[held[order] > 1]
-                yield pa.RecordBatch.from_pydict({"shingle": pa.array(x[order].view(np.int64)),
-                                                  "key": pa.array([key.as_py()] * len(order), pa.binary())})
 
-    return sets.select("key", "shingles").mapInArrow(pick, "shingle long, key binary")
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, key``: the rarest shingles of each set, so many that linked sets have one in common."""
+    size = sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    parted = sets.select("key", "shingles", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part"))
+
+    def pick(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        own = read_sets(rows)
+        known = np.unique(np.concatenate(own))
+        ordered = sorted(zip(counts.column("range").to_pylist(), counts.column("holders").to_pylist(), strict=True))
+        holders = np.frombuffer(b"".join(x for _, x in ordered), np.uint32)
+        if len(holders) != len(known):
+            raise ValueError(f"counts of {len(holders)} shingles came back for a part with {len(known)}")
+        keys, rare = [], []
+        for key, x in zip(rows.column("key").to_pylist(), own, strict=True):
+            held = holders[np.searchsorted(known, x)]
+            order = np.lexsort((x, held))[:len(x) - int(needed(len(x), percent)) + 1]
+            rare.append(x[order[held[order] > 1]])
+            keys += [key] * len(rare[-1])
+        return pa.table({"shingle": pa.array(np.concatenate(rare).view(np.int64)), "key": pa.array(keys, pa.binary())})
+
+    return parted.groupBy("part").cogroup(count_holders(parted, parts).groupBy("part")).applyInArrow(
+        lambda rows, counts: pick(rows, counts), "shingle long, key binary")
+
+
+def ranges_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges one after another."""
+    begins = np.cumsum(sizes) - sizes
+    return np.repeat(starts - begins, sizes) + np.arange(sizes.sum())
 
 
 def linked(rows: pa.Table, percent: int) -> pa.Table:
     """Edges that connect the linked sets of one group: each set and the one its search began with."""
-    keys = rows.column("key").to_pylist()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+    keys, sets = rows.column("key").to_pylist(), read_sets(rows)
     sizes = np.array([len(x) for x in sets])
     _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    first = np.concatenate(([0], np.cumsum(sizes)))
+    first, owner = np.concatenate(([0], np.cumsum(sizes))), np.repeat(np.arange(len(sets)), sizes)
     # The union of the rest of the group bounds a set's overlap with any member.
     overlap = np.add.reduceat((times > 1)[shingle].astype(np.int64), first[:-1])
-    rest = np.flatnonzero(overlap >= needed(sizes, percent))
-    rest = rest[np.argsort(overlap[rest] - sizes[rest], kind="stable")[::-1]]
+    waiting = overlap >= needed(sizes, percent)
+    # Linked sets share one of their rarest shingles, so a search opens only sets found by those.
+    rare = np.lexsort((shingle, times[shingle], owner))[ranges_of(first[:-1], sizes - needed(sizes, percent) + 1)]
+    rare = rare[waiting[owner[rare]] & (times[shingle[rare]] > 1)]
+    rare_first = np.searchsorted(owner[rare], np.arange(len(sets) + 1))
+    by_shingle = rare[np.argsort(shingle[rare], kind="stable")]
     held = np.zeros(len(times), bool)
     edges: list[tuple[bytes, bytes]] = []
-    ahead: list[int] = []
-    root, flat, heads = -1, np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def spread(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        begins = np.concatenate(([0], np.cumsum(sizes[members])))
-        return shingle[np.repeat(first[members] - begins[:-1], sizes[members]) + np.arange(begins[-1])], begins[:-1]
-
-    while len(rest):
-        if not ahead:
-            root, rest = int(rest[0]), rest[1:]
-            ahead.append(root)
-            flat, heads = spread(rest)
-        x = ahead.pop()
-        if not len(rest):
-            break
-        own = shingle[first[x]:first[x + 1]]
-        held[own] = True
-        common = np.add.reduceat(held[flat].astype(np.int64), heads)
-        held[own] = False
-        near = 100 * common >= percent * (sizes[x] + sizes[rest] - common)
-        if near.any():
-            ahead += rest[near].tolist()
-            edges += [(keys[i], keys[root]) for i in rest[near].tolist()]
-            rest = rest[~near]
-            flat, heads = spread(rest)
+    left = listed = int(waiting.sum())
+    posted = np.searchsorted(shingle[by_shingle], np.arange(len(times) + 1))
+    for root in np.argsort(sizes - overlap, kind="stable").tolist():
+        if not waiting[root]:
+            continue
+        waiting[root] = False
+        left -= 1
+        ahead = [root]
+        while ahead and left:
+            if left < listed // 2:  # most of those listed have been reached
+                by_shingle, listed = by_shingle[waiting[owner[by_shingle]]], left
+                posted = np.searchsorted(shingle[by_shingle], np.arange(len(times) + 1))
+            x = ahead.pop()
+            own = shingle[rare[rare_first[x]:rare_first[x + 1]]]
+            near = owner[by_shingle[ranges_of(posted[own], posted[own + 1] - posted[own])]]
+            near = np.unique(near[waiting[near]])
+            if not len(near):
+                continue
+            own = shingle[first[x]:first[x + 1]]
+            held[own] = True
+            found = held[shingle[ranges_of(first[near], sizes[near])]].astype(np.int64)
+            held[own] = False
+            common = np.add.reduceat(found, np.cumsum(sizes[near]) - sizes[near])
+            near = near[100 * common >= percent * (sizes[x] + sizes[near] - common)]
+            waiting[near] = False
+            left -= len(near)
+            ahead += near.tolist()
+            edges += [(keys[i], keys[root]) for i in near.tolist()]
     return pa.table({"a": pa.array([a for a, _ in edges], pa.binary()), "b": pa.array([b for _, b in edges], pa.binary())})
 
 
