@@ -37,3 +37,16 @@ def test_distinct_terms_flags_and_universe(spark):
     assert occ[(2024, "2134")].total_data_share == 50.0
     for r in occ.values():
         assert r.data_entry_jobs + r.database_jobs + r.data_analytics_jobs <= r.any_data_intensive_jobs
+
+
+def test_summary_by_region_counts_an_advert_in_each(spark):
+    universe = spark.createDataFrame(
+        [(2024, "1", "2134", "2134", 3, 0, 1, 0, 1), (2024, "2", "2134", "2134", 0, 0, 0, 0, 0)],
+        "year int, job_id string, soc_2020 string, soc4 string, unique_data_terms long, data_entry int, database int, "
+        "data_analytics int, any_data_intensive int")
+    adverts = spark.createDataFrame(
+        [(2024, "1", "2134", "N"), (2024, "1", "2134", "N"), (2024, "1", "2134", None), (2024, "2", "2134", "N"), (2024, "3", None, "N")],
+        "year int, job_id string, soc_2020 string, region string")
+    got = {r.region: (r.total_jobs, r.database_jobs, r.total_data_share)
+           for r in K.occupation_summary_by_region(adverts, universe).collect()}
+    assert got == {"N": (2, 1, 50.0), None: (1, 1, 100.0)}

@@ -106,3 +106,16 @@ def flag_occurrence_counts(df: DataFrame, count_col: str, threshold: int, anchor
     """Occurrence route: rows with a count of passing phrases, flagged on that count."""
     coded = df.withColumn("soc4", C.soc4(F.col("soc_2020"), soc_mode)).filter(F.col("soc4").isNotNull())
     return add_flags(coded, count_col, threshold, anchors)
+
+
+def occupation_summary_by_region(adverts: DataFrame, universe: DataFrame) -> DataFrame:
+    """The occupation summary split by the region in which an advert is listed.
+
+    An advert listed in two regions counts once in each; a missing region is a
+    region of its own.  ``universe`` holds the flags of every counted advert.
+    """
+    listed = adverts.select(*TRIPLE, "region").distinct()
+    return summarise(listed.join(universe, TRIPLE), ["year", "soc4", "region"]).select(
+        "year", "soc4", "region", "total_jobs", *JOBS,
+        "total_data_share", "data_entry_share", "database_share", "data_analytics_share",
+    )

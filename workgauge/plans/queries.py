@@ -175,6 +175,13 @@ def term_usage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.term_usage_by_year(run.packed, run.polished, 0.35)
 
 
+def occupation_intensity_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The occupation summary per region, with one vocabulary learned on all regions together."""
+    run = Run(spark, tables_dir, "final", min_count=5)
+    adverts = run.tables.adverts(run.preset.years, extra_columns=["region"])
+    return K.occupation_summary_by_region(adverts, run.flagged)
+
+
 def gold_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final(spark, tables_dir).gold
 
