@@ -39,3 +39,13 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     got = sorted((str(r.doc_id), r.text) for r in drop_repeated_runs(docs).collect())
     assert got == [("1", "e"), ("2", "a\nb"), ("2", "a\nb"), ("None", "c\nd")]
     assert drop_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_long_line_is_a_run_of_its_own(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49))
+    unspaced = "".join(chr(0x4E00 + i) for i in range(100))
+    rows = [(1, f"{long}\n{short}\n{unspaced}"), (2, long), (3, f"a\n{long}\nb\n{unspaced}\nc"), (4, f"d\n{short}\ne"),
+            (5, f"x\n{long}\ny\n{long}"), (6, unspaced[:99])]
+    got = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {
+        1: (rows[0][1], 0), 2: ("", 1), 3: ("a\nb\nc", 2), 4: (rows[3][1], 0), 5: ("x\ny", 2), 6: (unspaced[:99], 0)}

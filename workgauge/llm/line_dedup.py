@@ -5,17 +5,25 @@ Every document is a sequence of line ids.  Prefix doubling names the run of 1,
 lines; equal names are one interval of the corpus' suffix array, whose members
 have at least so many lines in common.  In every interval the earliest member
 stays and the lines of the others go.  Longer repeated runs are unions of such
-intervals' runs, so what is deleted are maximal runs.
+intervals' runs, so what is deleted are maximal runs.  A long line is a passage
+of its own: it is named alone, too, and needs no repeated neighbour.
 """
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workgauge.llm.tables import table
 
+# Where no spaces are written, two Chinese or Japanese characters or four of the scripts from Thai to Khmer are about one word.
+HAN_KANA = r"\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+THAI_KHMER = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+WORD = re.compile(rf"[{HAN_KANA}]{{2}}|[{THAI_KHMER}]{{4}}|[^\s{HAN_KANA}{THAI_KHMER}]+")
+
 
 def run_names(lines: Column, min_lines: int) -> list:
     """Steps that turn an array of line ids into names of the ``min_lines`` lines from each line on."""
@@ -31,12 +39,13 @@ def run_names(lines: Column, min_lines: int) -> list:
 
 
 def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_id", text_col: str = "text",
-                       count_col: str = "lines_removed") -> DataFrame:
+                       count_col: str = "lines_removed", long_words: int = 50) -> DataFrame:
     """``docs`` with repeated runs cut out of the text, and the number of lines cut in ``count_col``.
 
     A run is ``min_lines`` or more lines in a row that also stand, in the same
     order, at an earlier place: in a document with a smaller id, or further up
-    in the same one.  Lines are compared exactly; empty lines count as lines.
+    in the same one.  A single line of ``long_words`` or more words is a run, too.
+    Lines are compared exactly; empty lines count as lines.
 
     Null text stays null.  Documents without an id come before all others.  Rows
     that repeat another row's id and text are the same document and lose the
@@ -46,17 +55,23 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_i
     text = F.col(text_col).cast("string")
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != count_col)).alias("row"),
                       F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    run = lambda line, lines, name: F.struct(line.alias("line"), F.lit(lines).alias("lines"), name.alias("name"))
+    # So many words take at least so many bytes; the words are counted only where such a line is repeated.
+    may_be_long = lambda x: F.octet_length(x) >= 2 * long_words - 1
+    lines = F.split("text", "\n")
+    alone = F.filter(F.transform(lines, lambda x, i: F.when(may_be_long(x), run(i, 1, F.xxhash64(x)))), lambda x: x.isNotNull())
     names = own.filter("text is not null").select(
-        "id", "hash", F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)).alias("names"))
-    names = names.withColumn("runs", F.size("names") - (min_lines - 1)).filter("runs > 0")
+        "id", "hash", F.transform(lines, lambda x: F.xxhash64(x)).alias("names"), alone.alias("alone"))
+    names = names.withColumn("runs", F.greatest(F.size("names") - (min_lines - 1), F.lit(0)))
     for step in run_names(F.col("names"), min_lines):
         names = names.withColumn("names", step(F.col("names")))
-    runs = names.select("id", "hash", F.posexplode(F.slice("names", 1, F.col("runs"))).alias("line", "name"))
+    found = F.transform(F.slice("names", 1, F.col("runs")), lambda x, i: run(i, min_lines, x))
+    runs = names.select("id", "hash", F.inline(F.concat(found, "alone") if min_lines > 1 else found))
     place = F.struct(F.col("id").isNotNull().alias("named"), "id", "hash", "line")
     first = (runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
              .select("name", "first"))
     copies = (runs.join(first, "name").filter(~place.eqNullSafe(F.col("first")))
-              .groupBy("id", "hash").agg(F.collect_set("line").alias("starts"))
+              .groupBy("id", "hash").agg(F.collect_set(F.struct("line", "lines")).alias("starts"))
               .select(F.col("id").alias("copy_id"), F.col("hash").alias("copy_hash"), "starts"))
 
     @F.arrow_udf("struct<text: string, removed: int>")
@@ -66,8 +81,10 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_i
             if text is None or not at:
                 out.append({"text": text, "removed": 0})
                 continue
-            gone = {i + k for i in at for k in range(min_lines)}
-            kept = [x for i, x in enumerate(text.split("\n")) if i not in gone]
+            lines = text.split("\n")
+            gone = {i for x in at if x["lines"] == min_lines or len(WORD.findall(lines[x["line"]])) >= long_words
+                    for i in range(x["line"], x["line"] + x["lines"])}
+            kept = [x for i, x in enumerate(lines) if i not in gone]
             out.append({"text": "\n".join(kept), "removed": len(gone)})
         return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.int32())]))
 
@@ -78,7 +95,7 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_i
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs in ``documents``.
+    """Delete later copies of repeated line runs and long lines in ``documents``.
 
     Per document: its lines, the lines deleted and the SHA-256 of what is kept.
     """
