@@ -61,3 +61,13 @@ def test_finds_planted_items_only(spark):
 def test_empty_benchmark(spark):
     indexes = D.build_indexes(spark.createDataFrame([], "item_id long, question string, answer string"))
     assert spark.range(1).select(F.size(D.benchmark_items(F.lit("a b"), indexes))).first()[0] == 0
+
+
+def test_finds_long_items_wherever_they_begin(spark):
+    rng = random.Random(9)
+    fill = lambda n: " ".join(f"{rng.choice('abcdef')}{rng.randrange(3000)}" for _ in range(n))
+    items = [(n, fill(n)) for n in (30, 64, 65, 120, 160, 213, 700)]
+    indexes = D.build_indexes(D.split_items(spark.createDataFrame(items, "item_id long, text string")))
+    rows = [(n, f"{fill(before)} {text} {fill(100)}") for n, text in items for before in range(0, 700, 37)]
+    found = spark.createDataFrame(rows, "n long, text string").select("n", D.benchmark_items(F.col("text"), indexes).alias("f"))
+    assert all([x.item_id for x in r.f] == [r.n] for r in found.collect())

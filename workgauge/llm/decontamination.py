@@ -6,6 +6,10 @@ passage's score for an item is then the share of the item's BM25 mass that it
 contains, and one threshold serves short and long items alike.  Items are found
 with block-max WAND; those above the threshold are kept only if enough of both
 the item's question and its answer stands in the passage word for word.
+
+Passages overlap by half and are at least twice as long as the items looked for
+in them, so that an item stands whole in one of them wherever it begins.  Items
+of different lengths therefore have indexes of their own.
 """
 
 from __future__ import annotations
@@ -21,10 +25,13 @@ from pyspark.sql import functions as F
 from workgauge.llm import words
 from workgauge.llm.tables import table
 
-PASSAGE, STRIDE = 128, 64
+# Words from one passage to the next for the shortest items; it doubles from one group of longer items to the next.
+STRIDE = 64
 POSTING_BLOCK = 16
 # Items per range in the first bound on a passage's scores, and the most ranges there may be.
 RANGE_ITEMS, MOST_RANGES = 8, 256
+# A word as ``words.scan`` finds it with ``plain``.
+WORD = r"[A-Za-z0-9[^\x00-\x7F]]+"
 # Text of the items of one index; a larger benchmark is searched with several.
 INDEX_BYTES = 32 << 20
 FOUND = "array<struct<item_id: long, score: double, question: double, answer: double, word: int>>"
@@ -57,7 +64,9 @@ class Postings(NamedTuple):
 class Index:
     """BM25 postings of the items, with the largest impact of every block of postings."""
 
-    def __init__(self, ids: list[int], questions: pa.Array, answers: pa.Array, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, ids: list[int], questions: pa.Array, answers: pa.Array, k1: float = 1.2, b: float = 0.75,
+                 stride: int = STRIDE):
+        self.stride = stride
         parts = [words.scan(x, fold_case=True, plain=True) for x in (questions, answers)]
         own = [[p.hashes[p.first[i]:p.first[i + 1]] for p in parts] for i in range(len(ids))]
         self.items = [Item(i, trigrams(q), trigrams(a)) for i, (q, a) in zip(ids, own, strict=True)]
@@ -158,9 +167,9 @@ def find(index: Index, texts: pa.Array, rules: Rules) -> list[list[dict]]:
         place = np.minimum(np.searchsorted(index.terms, scanned.hashes), len(index.terms) - 1)
         known = np.flatnonzero(index.terms[place] == scanned.hashes)
         owner = np.searchsorted(scanned.first, known, side="right") - 1
-        # A passage starts every STRIDE words; a word is in two of them.
-        step = (known - scanned.first[owner]) // STRIDE
-        longest = int(scanned.counts.max(initial=0)) // STRIDE + 2
+        # A passage starts every ``stride`` words and is twice as long; a word is in two of them.
+        step = (known - scanned.first[owner]) // index.stride
+        longest = int(scanned.counts.max(initial=0)) // index.stride + 2
         keys = np.concatenate([owner * longest + step, (owner * longest + step - 1)[step > 0]])
         terms = np.concatenate([place[known], place[known][step > 0]])
         pairs = np.unique(keys * len(index.terms) + terms)
@@ -176,8 +185,8 @@ def find(index: Index, texts: pa.Array, rules: Rules) -> list[list[dict]]:
                 if not hits:
                     continue
                 text, number = divmod(int(passage[heads[h]]), longest)
-                start = int(scanned.first[text]) + number * STRIDE
-                held = trigrams(scanned.hashes[start:min(start + PASSAGE, int(scanned.first[text + 1]))])
+                start = int(scanned.first[text]) + number * index.stride
+                held = trigrams(scanned.hashes[start:min(start + 2 * index.stride, int(scanned.first[text + 1]))])
                 for item, score in hits:
                     question, answer = (float(np.isin(x, held).mean()) if len(x) else 1.0 for x in index.items[item][1:])
                     if question < rules.question or answer < rules.answer:
@@ -185,30 +194,34 @@ def find(index: Index, texts: pa.Array, rules: Rules) -> list[list[dict]]:
                     best = found[text].get(item)
                     if best is None or score > best["score"]:
                         found[text][item] = {"item_id": index.items[item].id, "score": score, "question": question,
-                                             "answer": answer, "word": number * STRIDE}
+                                             "answer": answer, "word": number * index.stride}
         out += [[x[k] for k in sorted(x)] for x in found]
     return out
 
 
 def build_indexes(items: DataFrame, id_col: str = "item_id", question_col: str = "question",
                   answer_col: str = "answer", index_bytes: int = INDEX_BYTES) -> list:
-    """Broadcast indexes over all items, each of at most about ``index_bytes`` of text.
+    """Broadcast indexes over all items, each of items of similar length and at most about ``index_bytes`` of text.
 
     Items without an id or without a word are left out; repeated items count once.
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    n_words = F.regexp_count("q", F.lit(WORD)) + F.regexp_count("a", F.lit(WORD))
     source = (items.select(F.col(id_col).cast("long").alias("id"), text(question_col).alias("q"), text(answer_col).alias("a"))
-              .filter("id is not null").distinct())
-    size = source.agg(F.sum(F.octet_length("q") + F.octet_length("a"))).first()[0] or 0
-    slices, made = size // index_bytes + 1, []
-    for k in range(slices):
-        rows = source.filter(F.pmod(F.xxhash64("id", "q"), F.lit(slices)) == k).toArrow().combine_chunks().sort_by(
-            [("id", "ascending"), ("q", "ascending"), ("a", "ascending")])
-        full = [bool(n) for n in words.scan(pa.array([f"{q} {a}" for q, a in zip(
-            rows.column("q").to_pylist(), rows.column("a").to_pylist(), strict=True)], pa.string()), plain=True).counts]
-        rows = rows.filter(pa.array(full, pa.bool_()))
-        if len(rows):
-            index = Index(rows.column("id").to_pylist(), rows.column("q").combine_chunks(), rows.column("a").combine_chunks())
+              .filter("id is not null").distinct().withColumn("n_words", n_words).filter("n_words > 0")
+              .withColumn("doublings", F.greatest(F.ceil(F.log2(F.col("n_words") / STRIDE)), F.lit(0))))
+    sizes = source.groupBy("doublings").agg(F.sum(F.octet_length("q") + F.octet_length("a")).alias("size")).collect()
+    made = []
+    for doublings, size in sorted(sizes):
+        slices = size // index_bytes + 1
+        for k in range(slices):
+            part = (F.col("doublings") == doublings) & (F.pmod(F.xxhash64("id", "q"), F.lit(slices)) == k)
+            rows = source.filter(part).select("id", "q", "a").toArrow().combine_chunks().sort_by(
+                [("id", "ascending"), ("q", "ascending"), ("a", "ascending")])
+            if not len(rows):
+                continue
+            index = Index(rows.column("id").to_pylist(), rows.column("q").combine_chunks(), rows.column("a").combine_chunks(),
+                          stride=STRIDE << doublings)
             made.append(items.sparkSession.sparkContext.broadcast(index))
     return made
 
