@@ -25,3 +25,21 @@ def test_own_notice_or_nearest_licence_file(spark):
         (5, "MIT", "LICENSE"), (6, "MIT", "LICENSE"), (7, None, None), (8, "MIT", "LICENSE"),
         (9, "GPL-3.0", "a/COPYING.txt"), (10, "CC-BY-NC-4.0", "own"), (10, "CC-BY-NC-4.0", "own")]
     assert file_licenses(files.limit(0)).count() == 0
+
+
+def test_words_around_a_notice_do_not_count(spark):
+    texts = [
+        ("proprietary", "Copyright (c) 2020 Example Inc. All rights reserved."),
+        ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+        ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
+        ("MIT", "This small tool by Jane Example was released under the MIT License in spring, as was its manual."),
+        ("BSD-3-Clause", "Copyright 2020 Example. All rights reserved.\n\n# Redistribution and use in source and binary\n"
+                         "# forms, with or without modification, are permitted provided that"),
+        (None, "The rights of way are reserved for all who walk."),
+    ]
+    # The weight of other words grows with the number of files.
+    rows = [(i, f"f{i}", t) for i, (_, t) in enumerate(texts)]
+    more = spark.range(1000, 21000).selectExpr("id", "concat('g', id)", "'the use of all in this work is under version 2'")
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string").union(more)
+    got = file_licenses(files).filter("doc_id < 1000 or license is not null").collect()
+    assert [r.license for r in sorted(got, key=lambda r: r.doc_id)] == [name for name, _ in texts]

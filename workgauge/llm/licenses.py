@@ -1,7 +1,9 @@
 """Find the licence of every file of a source tree.
 
-A licence notice is a line whose words are close to a template: the cosine of
-their TF-IDF vectors, with document frequencies counted over all files.  Files
+A licence notice is a span of words close to a template: the cosine of their
+TF-IDF vectors, with document frequencies counted over all files.  What stands
+before or after the notice, on the same line or not, does not count.  An SPDX
+tag names the licence itself.  Files
 without a notice of their own take the licence of the nearest directory above
 them that holds a licence file.
 """
@@ -28,6 +30,10 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "proprietary": "All rights reserved",
 }
+# Reserved rights are the licence only of files that grant none.
+RESERVED = "proprietary"
+SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
 
@@ -37,6 +43,7 @@ class Model(NamedTuple):
     weights: np.ndarray  # unit template vectors, one row per term
     idf: np.ndarray
     rare: float  # weight of a word that no template has
+    sizes: list[int]  # words of each template
 
 
 def template_terms(templates: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,45 +76,61 @@ def learn(files: DataFrame, templates: dict[str, str] = TEMPLATES, text_col: str
         holding[r["term"]] = r["count"]
     idf = np.log((total + 1) / (holding + 1)) + 1
     weights = times * idf[:, None]
-    return Model(list(templates), terms, weights / np.linalg.norm(weights, axis=0), idf, float(np.log(total + 1) + 1))
+    return Model(list(templates), terms, weights / np.linalg.norm(weights, axis=0), idf, float(np.log(total + 1) + 1),
+                 times.sum(axis=0).astype(int).tolist())
+
+
+def best_span(hashes: list[int], idf: list[float], weights: list[float]) -> float:
+    """The highest cosine with a template of the spans that begin with the first of these words."""
+    times: dict[int, int] = {}
+    dot = square = best = 0.0
+    for word, x, weight in zip(hashes, idf, weights, strict=True):
+        n = times.get(word, 0)
+        times[word] = n + 1
+        square += x * x * (2 * n + 1)
+        if weight:
+            dot += x * weight
+            best = max(best, dot / square**0.5)
+    return best
 
 
 def notice(text: Column, model: Model, least: float = 0.75) -> Column:
-    """``struct<license, score>`` of the line closest to a template; null below a cosine of ``least``.
+    """``struct<license, score>`` of an SPDX tag, else of the span closest to a template; null below a cosine of ``least``.
 
-    Equal scores go to the template listed first.  Null and empty texts have no notice.
+    A span has at most twice the words of the template.  Equal scores go to the
+    template listed first.  Null and empty texts have no notice.
     """
 
     @F.arrow_udf("struct<license: string, score: double>")
     def find(texts: pa.Array) -> pa.Array:
         out: list[dict | None] = []
         for _, piece in words.chunks(texts):
-            raw, offsets = words.text_bytes(piece)
-            starts, ends = words.word_edges(raw, offsets, plain=True)
-            hashes = words.hash_bytes(words.fold(raw), starts, ends)
-            # A line begins with a text and after each line feed.
-            breaks = np.unique(np.concatenate((offsets[:-1], np.flatnonzero(raw == 10) + 1)))
-            line = np.searchsorted(breaks, starts, side="right") - 1
-            place = np.minimum(np.searchsorted(model.terms, hashes), len(model.terms) - 1)
-            known = model.terms[place] == hashes
-            size = len(breaks)
-            pairs, times = np.unique(line[known] * len(model.terms) + place[known], return_counts=True)
-            owner, term = pairs // len(model.terms), pairs % len(model.terms)
-            value = times * model.idf[term]
-            norm = np.sqrt(np.bincount(owner, value**2, minlength=size)
-                           + np.bincount(line[~known], minlength=size) * model.rare**2)
-            score = np.stack([np.bincount(owner, value * w[term], minlength=size) for w in model.weights.T], axis=1)
-            score = score / np.maximum(norm, 1e-9)[:, None]
-            best: list[dict | None] = [None] * len(piece)
-            text_of = np.searchsorted(offsets, breaks, side="right") - 1
-            for i in np.flatnonzero(score.max(axis=1, initial=0) >= least).tolist():
-                k, owner_text = int(score[i].argmax()), int(text_of[i])
-                if owner_text < len(best) and (best[owner_text] is None or score[i, k] > best[owner_text]["score"]):
-                    best[owner_text] = {"license": model.names[k], "score": min(1.0, float(score[i, k]))}
-            out += best
+            found = words.scan(piece, fold_case=True, plain=True)
+            place = np.minimum(np.searchsorted(model.terms, found.hashes), len(model.terms) - 1)
+            known = model.terms[place] == found.hashes
+            idf = np.where(known, model.idf[place], model.rare)
+            at = np.flatnonzero(known)
+            text_of = np.searchsorted(found.first, at, side="right") - 1
+            best: list[tuple[bool, float, int] | None] = [None] * len(piece)
+            for k, size in enumerate(model.sizes):
+                weights = model.weights[place[at], k]
+                # No span scores more than the root of the squared weights of its words.
+                sums = np.concatenate(([0], np.cumsum(weights**2)))
+                stops = np.minimum(at + 2 * size, found.first[text_of + 1])
+                able = (weights > 0) & (sums[np.searchsorted(at, stops)] - sums[:-1] >= least**2 - 1e-9)
+                for i in np.flatnonzero(able).tolist():
+                    span = slice(int(at[i]), int(stops[i]))
+                    score = best_span(found.hashes[span].tolist(), idf[span].tolist(),
+                                      np.where(known[span], model.weights[place[span], k], 0).tolist())
+                    mine = (model.names[k] != RESERVED, round(min(1.0, score), 12), -k)
+                    if score >= least and (best[text_of[i]] is None or mine > best[text_of[i]]):
+                        best[text_of[i]] = mine
+            out += [x and {"license": model.names[-x[2]], "score": x[1]} for x in best]
         return pa.array(out, pa.struct([("license", pa.string()), ("score", pa.float64())]))
 
-    return find(text.cast("string"))
+    text = text.cast("string")
+    tag = F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), F.regexp_extract(text, SPDX_TAG, 1))
+    return F.when(tag != "", F.struct(tag.alias("license"), F.lit(1.0).alias("score"))).otherwise(find(text))
 
 
 def folders_above(path: Column) -> Column:
