@@ -43,3 +43,20 @@ def test_words_around_a_notice_do_not_count(spark):
     files = spark.createDataFrame(rows, "doc_id long, path string, text string").union(more)
     got = file_licenses(files).filter("doc_id < 1000 or license is not null").collect()
     assert [r.license for r in sorted(got, key=lambda r: r.doc_id)] == [name for name, _ in texts]
+
+
+def test_standard_headers_and_licence_files(spark):
+    mit = ("Copyright (c) 2020 Example\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including")
+    gnu = ("# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {}"
+           " of the License, or\n# (at your option) any later version.")
+    texts = [
+        ("MIT", mit), ("MIT", "MIT License"), ("GPL-3.0", gnu.format("", 3)), ("GPL-2.0", gnu.format("", 2)),
+        ("AGPL-3.0", gnu.format("Affero ", 3)),
+        ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+        ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004\n"),
+        ("CC-BY-SA-4.0", "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ]
+    rows = [(i, f"{i}/LICENSE", t) for i, (_, t) in enumerate(texts)] + [(100 + i, f"{i}/src/main.c", "int x;") for i in range(len(texts))]
+    got = {r.doc_id: r.license for r in file_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == [got[100 + i] for i in range(len(texts))] == [name for name, _ in texts]

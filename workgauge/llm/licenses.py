@@ -19,17 +19,47 @@ from pyspark.sql import functions as F
 
 from workgauge.llm import words
 
-# Licence names and the sentences by which files refer to them.
+# Licence names and, line by line, the wordings that stand for them: the sentences by which files refer to a
+# licence, its standard header, and the title and opening words of its own text.
+GNU_HEADER = ("under the terms of the GNU {}General Public License as published by the Free Software Foundation, "
+              "either version {} of the License, or (at your option) any later version")
+GNU_NOTICE = "This work is licensed under the GNU {}General Public License, version {}"
+GNU_TITLE = "GNU {}General Public License Version {}"
+
+
+def gnu(kind: str, version: str, date: str) -> str:
+    return "\n".join((GNU_NOTICE.format(kind, version), GNU_HEADER.format(kind, version), f"{GNU_TITLE.format(kind, version)}, {date}"))
+
+
+def creative_commons(code: str, name: str) -> str:
+    return (f"Licensed under CC {code} 4.0\nlicensed under a Creative Commons {name} 4.0 International License\n"
+            f"Creative Commons {name} 4.0 International Public License")
+
+
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0\nApache License Version 2.0, January 2004",
+    "MIT": "Released under the MIT License\nlicensed under the MIT License\n"
+           "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction",
+    "GPL-3.0": gnu("", "3", "29 June 2007"),
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0\n"
+               "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0\n"
+               "Mozilla Public License Version 2.0 1. Definitions",
+    "CC-BY-4.0": creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "GPL-2.0": gnu("", "2", "June 1991"),
+    "LGPL-2.1": gnu("Lesser ", "2.1", "February 1999"),
+    "LGPL-3.0": gnu("Lesser ", "3", "29 June 2007"),
+    "AGPL-3.0": gnu("Affero ", "3", "19 November 2007"),
     "proprietary": "All rights reserved",
 }
+# A licence without versions may be named by its title alone, on a line of its own.
+MIT_TITLE = r"(?im)^[^\p{L}\n]*(?:the )?MIT licen[cs]e[^\p{L}\n]*$"
 # Reserved rights are the licence only of files that grant none.
 RESERVED = "proprietary"
 SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
@@ -46,12 +76,16 @@ class Model(NamedTuple):
     sizes: list[int]  # words of each template
 
 
+def wordings(templates: dict[str, str]) -> list[tuple[str, str]]:
+    return [(name, x) for name, text in templates.items() for x in text.splitlines()]
+
+
 def template_terms(templates: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all template words and how often each template has them."""
-    found = words.scan(pa.array(list(templates.values()), pa.string()), fold_case=True, plain=True)
+    """Hashes of all template words and how often each wording has them."""
+    found = words.scan(pa.array([x for _, x in wordings(templates)], pa.string()), fold_case=True, plain=True)
     terms, which = np.unique(found.hashes, return_inverse=True)
-    times = np.zeros((len(terms), len(templates)))
-    np.add.at(times, (which, np.repeat(np.arange(len(templates)), found.counts)), 1)
+    times = np.zeros((len(terms), len(found.counts)))
+    np.add.at(times, (which, np.repeat(np.arange(len(found.counts)), found.counts)), 1)
     return terms, times
 
 
@@ -76,7 +110,7 @@ def learn(files: DataFrame, templates: dict[str, str] = TEMPLATES, text_col: str
         holding[r["term"]] = r["count"]
     idf = np.log((total + 1) / (holding + 1)) + 1
     weights = times * idf[:, None]
-    return Model(list(templates), terms, weights / np.linalg.norm(weights, axis=0), idf, float(np.log(total + 1) + 1),
+    return Model([name for name, _ in wordings(templates)], terms, weights / np.linalg.norm(weights, axis=0), idf, float(np.log(total + 1) + 1),
                  times.sum(axis=0).astype(int).tolist())
 
 
@@ -114,23 +148,29 @@ def notice(text: Column, model: Model, least: float = 0.75) -> Column:
             best: list[tuple[bool, float, int] | None] = [None] * len(piece)
             for k, size in enumerate(model.sizes):
                 weights = model.weights[place[at], k]
+                own = np.flatnonzero(weights)
+                weights, begins, texts_of = weights[own], at[own], text_of[own]
                 # No span scores more than the root of the squared weights of its words.
                 sums = np.concatenate(([0], np.cumsum(weights**2)))
-                stops = np.minimum(at + 2 * size, found.first[text_of + 1])
-                able = (weights > 0) & (sums[np.searchsorted(at, stops)] - sums[:-1] >= least**2 - 1e-9)
+                stops = np.minimum(begins + 2 * size, found.first[texts_of + 1])
+                able = sums[np.searchsorted(begins, stops)] - sums[:-1] >= least**2 - 1e-9
                 for i in np.flatnonzero(able).tolist():
-                    span = slice(int(at[i]), int(stops[i]))
+                    span = slice(int(begins[i]), int(stops[i]))
                     score = best_span(found.hashes[span].tolist(), idf[span].tolist(),
                                       np.where(known[span], model.weights[place[span], k], 0).tolist())
                     mine = (model.names[k] != RESERVED, round(min(1.0, score), 12), -k)
-                    if score >= least and (best[text_of[i]] is None or mine > best[text_of[i]]):
-                        best[text_of[i]] = mine
+                    if score >= least and (best[texts_of[i]] is None or mine > best[texts_of[i]]):
+                        best[texts_of[i]] = mine
             out += [x and {"license": model.names[-x[2]], "score": x[1]} for x in best]
         return pa.array(out, pa.struct([("license", pa.string()), ("score", pa.float64())]))
 
     text = text.cast("string")
     tag = F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), F.regexp_extract(text, SPDX_TAG, 1))
-    return F.when(tag != "", F.struct(tag.alias("license"), F.lit(1.0).alias("score"))).otherwise(find(text))
+    sure = lambda name: F.struct(name.alias("license"), F.lit(1.0).alias("score"))
+    found = find(text)
+    granted = F.when(found["license"] != RESERVED, found)
+    return F.when(tag != "", sure(tag)).otherwise(
+        F.coalesce(granted, F.when(text.rlike(MIT_TITLE), sure(F.lit("MIT"))), found))
 
 
 def folders_above(path: Column) -> Column:
