@@ -79,3 +79,33 @@ def test_term_usage_by_year(spark):
     vocab = spark.createDataFrame([("x",)], "phrase string")
     got = {(r.year, r.phrase): (r.adverts, r.year_universe) for r in W.term_usage_by_year(packed, vocab).collect()}
     assert got == {(2024, "x"): (2, 2)}
+
+
+def _yearly(spark, rows):
+    """rows: (year, job_id, soc_2020, phrases)."""
+    packed = _packed(spark, [(f"{y}/{j}", s, [(p, 0.6) for p in ps]) for y, j, s, ps in rows])
+    return packed.withColumn("year", F.split("job_id", "/")[0].cast("int")).withColumn("job_id", F.split("job_id", "/")[1])
+
+
+def test_stability_equals_vocabularies_learned_apart(spark):
+    rows = []
+    for year, uses in ((2020, {"old": 4, "both": 3}), (2021, {"both": 4, "new": 2}), (2022, {})):
+        for i in range(60):
+            own = ["filler"] + [p for p, n in uses.items() if i < n]
+            rows.append((year, f"{i}" if i > 40 else f"{year}-{i}", "4152" if i < 4 else "9000", own))
+    packed = _yearly(spark, rows)
+    learn = lambda df: {r.phrase for r in W.learn_vocabulary(W.term_statistics(df), 0.35, 10.0, 3).collect()}
+    lifts = lambda df: {r.phrase: r.relative_share for r in W.term_statistics(df).collect()}
+    pooled, pooled_lift = learn(packed), lifts(packed)
+    assert pooled == {"old", "both"}
+    want = {}
+    for year in (2020, 2021, 2022):
+        of_year = packed.filter(F.col("year") == year)
+        own, own_lift = learn(of_year), lifts(of_year)
+        for p in pooled | own:
+            change = own_lift[p] - pooled_lift[p] if p in own_lift else None
+            want[year, p] = (p in pooled, p in own, pooled_lift[p], own_lift.get(p), change, len(pooled & own) / len(pooled | own))
+    for df in (packed, packed.union(packed.filter("year = 2020"))):
+        got = {(r.year, r.phrase): tuple(r)[2:] for r in W.vocabulary_stability(df, min_count=3).collect()}
+        assert got == want
+    assert W.vocabulary_stability(packed.limit(0)).count() == 0

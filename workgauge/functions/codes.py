@@ -80,7 +80,7 @@ def sector_alpha(sector: Column, table=SECTOR_ALPHA, fallback=ALPHA_FALLBACK) ->
 def plain_number(c: Column) -> Column:
     """Decimal number text (optional sign, digits, optional fraction) as double, else null."""
     t = F.trim(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), t.try_cast("double"))
 
 
 def safe_pct(num: Column, den: Column, on_zero: str = "zero") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import CATEGORIES, REVISED_ANCHORS
 from ..functions import codes as C
 from ..session import broadcast_if_small
-from .phrases import explode_phrases
+from .phrases import explode_phrases, passing
 
 FLAG = {"entry": "data_entry", "database": "database", "analytics": "data_analytics"}
 FLAGS = [FLAG[g] for g in CATEGORIES] + ["any_data_intensive"]
@@ -119,3 +119,31 @@ def occupation_summary_by_region(adverts: DataFrame, universe: DataFrame) -> Dat
         "year", "soc4", "region", "total_jobs", *JOBS,
         "total_data_share", "data_entry_share", "database_share", "data_analytics_share",
     )
+
+
+def threshold_calibration(packed: DataFrame, floors=("0.30", "0.35", "0.40", "0.45", "0.50", "0.55", "0.60"),
+                          most_hits: int = 5, anchors=REVISED_ANCHORS, soc_mode: str = "regex") -> DataFrame:
+    """Data-intensive adverts for every pair of a score floor and a number of phrases that reach it.
+
+    Adverts are those of :func:`restore_universe`.  Hits at all floors are
+    counted inside each packed row, so adverts are shuffled once and without
+    their phrases.  A share of no adverts is null.
+    """
+    code = C.soc4(F.col("soc_2020"), soc_mode)
+    hits = [F.size(passing("phrases", float(floor))).cast("long").alias(f"hits_{i}") for i, floor in enumerate(floors)]
+    adverts = packed.filter(code.isNotNull()).select(*TRIPLE, *hits).groupBy(*TRIPLE).agg(
+        *[F.sum(f"hits_{i}").alias(f"hits_{i}") for i in range(len(floors))])
+    adverts = adverts.withColumn("anchor", C.in_group(code, [c for g in CATEGORIES for c in anchors[g]]))
+    pairs = [(i, n) for i in range(len(floors)) for n in range(1, most_hits + 1)]
+    counted = adverts.agg(
+        F.count("*").alias("adverts"), F.count_if("anchor").alias("anchors"),
+        *[F.count_if(F.col(f"hits_{i}") >= n).alias(f"all_{i}_{n}") for i, n in pairs],
+        *[F.count_if(F.col("anchor") & (F.col(f"hits_{i}") >= n)).alias(f"anchor_{i}_{n}") for i, n in pairs])
+    rows = counted.select("adverts", "anchors", F.inline(F.array(*[
+        F.struct(F.lit(floors[i]).cast("decimal(3,2)").alias("min_sim"), F.lit(n).alias("min_hits"),
+                 F.col(f"all_{i}_{n}").alias("intensive"), F.col(f"anchor_{i}_{n}").alias("_anchor")) for i, n in pairs])))
+    share = lambda part, whole: C.safe_pct(part, whole, "null")
+    return rows.select(
+        "min_sim", "min_hits", "adverts", "intensive", share(F.col("intensive"), F.col("adverts")).alias("intensive_share"),
+        share(F.col("_anchor"), F.col("anchors")).alias("anchor_share"),
+        share(F.col("intensive") - F.col("_anchor"), F.col("adverts") - F.col("anchors")).alias("other_share"))

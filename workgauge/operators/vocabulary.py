@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import CATEGORIES, GOLD_TERMS, REVISED_ANCHORS, TARGET_WORD
@@ -27,12 +27,12 @@ GROUP_VALID = {"entry": "valid_entry", "database": "valid_database", "analytics"
 
 def valid_occurrences(packed: DataFrame, min_sim: float, anchors=REVISED_ANCHORS,
                       soc_mode: str = "regex") -> DataFrame:
-    """V: (job_id, phrase, sim, in_entry, in_database, in_analytics)."""
+    """V: (year, job_id, phrase, sim, in_entry, in_database, in_analytics)."""
     occ = explode_phrases(packed).filter(F.col("sim") >= F.lit(min_sim))
     code = C.soc4(F.col("soc_2020"), soc_mode)
     occ = occ.withColumn("soc4", code).filter(F.col("soc4").isNotNull())
     return occ.select(
-        "job_id", "phrase", "sim",
+        "year", "job_id", "phrase", "sim",
         *[C.in_group(F.col("soc4"), anchors[g]).alias(f"in_{g}") for g in CATEGORIES],
     )
 
@@ -104,18 +104,22 @@ def term_statistics(packed: DataFrame, min_sim: float = 0.35, anchors=REVISED_AN
     """All per-phrase statistics of V: counts, shares and lift."""
     valid = valid_occurrences(packed, min_sim, anchors)
     uni = universe_counts(valid).select(F.struct("*").alias("u")).scalar()
-    n_all = _nonzero(uni["valid_universe"])
-    counts = _term_counts(valid)
+    return _with_lift(_term_counts(valid), lambda name: uni[name])
+
+
+def _with_lift(counts: DataFrame, universe, *keys: str) -> DataFrame:
+    """Shares and lift of counted phrases; ``universe`` gives the column of a universe count."""
+    n_all = _nonzero(universe("valid_universe"))
     cols = [
-        "phrase", "global_count", "avg_sim",
+        *keys, "phrase", "global_count", "avg_sim",
         (F.col("global_count") / n_all).alias("share_economy"),
         *[F.col(GROUP_COUNT[g]) for g in CATEGORIES],
-        *[(F.col(GROUP_COUNT[g]) / _nonzero(uni[GROUP_VALID[g]])).alias(GROUP_SHARE[g]) for g in CATEGORIES],
+        *[(F.col(GROUP_COUNT[g]) / _nonzero(universe(GROUP_VALID[g]))).alias(GROUP_SHARE[g]) for g in CATEGORIES],
     ]
     # Exact lift numerators and denominators: count_g x N and N_g x global_count.
     for g in CATEGORIES:
         cols.append((F.col(GROUP_COUNT[g]).cast("decimal(38,0)") * n_all.cast("decimal(38,0)")).alias(f"_num_{g}"))
-        cols.append((_nonzero(uni[GROUP_VALID[g]]).cast("decimal(38,0)")
+        cols.append((_nonzero(universe(GROUP_VALID[g])).cast("decimal(38,0)")
                      * F.col("global_count").cast("decimal(38,0)")).alias(f"_den_{g}"))
     stats = counts.select(*cols)
     lift = F.greatest(*[F.col(f"_num_{g}").cast("double") / F.col(f"_den_{g}").cast("double") for g in CATEGORIES])
@@ -156,14 +160,60 @@ def passes_lift(min_lift: float):
     return out
 
 
+def is_learned(min_sim: float, min_lift: float, min_count: int):
+    """Whether a phrase's statistics reach the lift, advert-count and mean-score thresholds (all inclusive)."""
+    return passes_lift(min_lift) & (F.col("global_count") >= F.lit(min_count)) & (F.col("avg_sim") >= F.lit(min_sim))
+
+
 def learn_vocabulary(stats: DataFrame, min_sim: float = 0.35, min_lift: float = 10.0,
                      min_count: int = 500) -> DataFrame:
     """Terms passing the lift, advert-count and mean-score thresholds (all inclusive)."""
-    return stats.filter(
-        passes_lift(min_lift)
-        & (F.col("global_count") >= F.lit(min_count))
-        & (F.col("avg_sim") >= F.lit(min_sim))
-    ).select(*TERM_LIFT_COLUMNS)
+    return stats.filter(is_learned(min_sim, min_lift, min_count)).select(*TERM_LIFT_COLUMNS)
+
+
+def yearly_term_statistics(packed: DataFrame, min_sim: float = 0.35, anchors=REVISED_ANCHORS) -> DataFrame:
+    """The statistics of :func:`term_statistics` within each year and, with a null year, over all years.
+
+    An advert posted in two years counts in each and once over all.  Grouping
+    sets count both in one pass over V.
+    """
+    valid = valid_occurrences(packed, min_sim, anchors)
+    groups = [F.max(F.col(f"in_{g}").cast("int")).alias(f"in_{g}") for g in CATEGORIES]
+    members = lambda names: [F.sum(f"in_{g}").cast("long").alias(names[g]) for g in CATEGORIES]
+    jobs = valid.groupingSets([["year", "job_id"], ["job_id"]], "year", "job_id").agg(*groups)
+    universe = jobs.groupBy(F.col("year").alias("_year")).agg(F.count("*").alias("valid_universe"), *members(GROUP_VALID))
+    uses = valid.groupingSets([["phrase", "year", "job_id"], ["phrase", "job_id"]], "phrase", "year", "job_id").agg(
+        F.count("*").alias("_occ"), F.sum("sim").alias("_sim"), *groups)
+    counts = uses.groupBy("year", "phrase").agg(
+        F.count("*").alias("global_count"), (F.sum("_sim") / F.sum("_occ")).alias("avg_sim"), *members(GROUP_COUNT))
+    counted = counts.join(F.broadcast(universe), F.col("year").eqNullSafe(F.col("_year")))  # one row per year
+    return _with_lift(counted, F.col, "year")
+
+
+def vocabulary_stability(packed: DataFrame, min_sim: float = 0.35, min_lift: float = 10.0, min_count: int = 5,
+                         anchors=REVISED_ANCHORS) -> DataFrame:
+    """Per year of adverts: the phrases of the pooled vocabulary and of the one learned on that year alone.
+
+    A lift is given where adverts use the phrase, whether or not it reaches the
+    thresholds.  ``overlap`` is the share of the year's phrases that both
+    vocabularies hold.
+    """
+    stats = yearly_term_statistics(packed, min_sim, anchors)
+    entry = F.struct("year", F.col("relative_share").alias("lift"), is_learned(min_sim, min_lift, min_count).alias("learned"))
+    phrases = stats.groupBy("phrase").agg(F.collect_list(entry).alias("_found"))  # one entry per year and one over all
+    phrases = phrases.filter(F.exists("_found", lambda e: e["learned"]))
+    years = packed.agg(F.array_sort(F.collect_set("year"))).scalar()
+    rows = phrases.withColumn("_years", years).withColumn("_year", F.explode("_years"))
+    pooled = F.get(F.filter("_found", lambda e: e["year"].isNull()), F.lit(0))
+    own = F.get(F.filter("_found", lambda e: e["year"] == F.col("_year")), F.lit(0))
+    rows = rows.select(F.col("_year").alias("year"), "phrase", pooled.alias("_pooled"), own.alias("_own")).select(
+        "year", "phrase",
+        F.coalesce("_pooled.learned", F.lit(False)).alias("in_pooled"), F.coalesce("_own.learned", F.lit(False)).alias("in_year"),
+        F.col("_pooled.lift").alias("pooled_lift"), F.col("_own.lift").alias("year_lift"),
+        (F.col("_own.lift") - F.col("_pooled.lift")).alias("lift_change"),
+    ).filter("in_pooled or in_year")
+    both = F.count_if(F.col("in_pooled") & F.col("in_year")).over(Window.partitionBy("year"))
+    return rows.withColumn("overlap", both / F.count("*").over(Window.partitionBy("year")))
 
 
 def gold_vectors(vectors: DataFrame, gold_terms=GOLD_TERMS, target: str = TARGET_WORD) -> DataFrame:

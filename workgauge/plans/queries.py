@@ -21,6 +21,8 @@ from ..operators import phrases as P
 from ..operators import reports as R
 from ..operators import sampling as SM
 from ..operators import sectors as S
+from ..operators import trends as TR
+from ..operators import uncertainty as U
 from ..operators import valuation as V
 from ..operators import vocabulary as W
 from ..sources import adverts as A
@@ -36,6 +38,15 @@ def _final(spark, tables_dir, publish: bool = False) -> Run:
     return Run(spark, tables_dir, "final", publish=publish)
 
 
+# Fewest adverts that must use a term where a table of any size should yield a vocabulary.
+LOW_COUNT = 5
+
+
+def _sensitive(spark, tables_dir) -> Run:
+    """The final preset with a vocabulary that small tables can fill, too."""
+    return Run(spark, tables_dir, "final", min_count=LOW_COUNT)
+
+
 # --- sources ------------------------------------------------------------------
 
 def read_adverts_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,11 +188,16 @@ def term_usage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def occupation_intensity_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The occupation summary per region, with one vocabulary learned on all regions together."""
-    run = Run(spark, tables_dir, "final", min_count=5)
+    run = _sensitive(spark, tables_dir)
     adverts = run.tables.adverts(run.preset.years, extra_columns=["region"])
     return K.occupation_summary_by_region(adverts, run.flagged)
 
 
+def vocabulary_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary of each single year against the one learned on all years."""
+    return W.vocabulary_stability(_sensitive(spark, tables_dir).packed, 0.35, 10.0, LOW_COUNT)
+
+
 def gold_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final(spark, tables_dir).gold
 
@@ -249,6 +265,16 @@ def melt_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.melt_categories(R.top_occupations_by_share(occ, 20), R.top_occupations_by_volume(occ, 20))
 
 
+def threshold_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many adverts count as data-intensive at each score floor and phrase count."""
+    return K.threshold_calibration(_final(spark, tables_dir).packed)
+
+
+def intensity_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which occupations moved data intensity from year to year, by spread or by mix."""
+    return TR.intensity_change_drivers(_sensitive(spark, tables_dir).occupations)
+
+
 def publish_versioned_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the final occupation summary as a new version; return the latest version."""
     run = _final(spark, tables_dir)
@@ -321,7 +347,7 @@ def sector_summary_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reaggregate_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features_run(spark, tables_dir).sectors
+    return S.reaggregate_shares(sector_summary_rule(spark, tables_dir))
 
 
 def unmatched_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,6 +442,24 @@ def economy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.economy_totals(_final_valuation(spark, tables_dir))
 
 
+def investment_uncertainty(spark: SparkSession, tables_dir: str, resamples: int = 500, seed: int = 42) -> DataFrame:
+    """Yearly data investment as a share of GVA with its sampling error."""
+    run = _sensitive(spark, tables_dir)
+    return U.investment_uncertainty(run.valuation, run.occupations, run.weights, run.accounts, resamples, seed)
+
+
+def data_investment_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Investment valued with each year's own accounts, and what changed it.
+
+    Years and sectors that have adverts but no usable accounts are published
+    as ``years_without_accounts``.
+    """
+    run = _sensitive(spark, tables_dir)
+    accounts = run.tables.accounts(None, POUNDS)
+    storage.publish_version(TR.without_accounts(run.sectors, accounts), run.ws.path(run.key, "years_without_accounts"))
+    return TR.investment_series(run.sectors, accounts)
+
+
 def intensity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, tables_dir, "final", reuse=True)
     return R.intensity_trend(run.occupations, run.valuation)

@@ -39,7 +39,7 @@ class Tables:
     def census_cells(self) -> DataFrame:
         return census_cells(self.spark, self.path("census_matrix"))
 
-    def accounts(self, year: int = ACCOUNTS_YEAR, scale: float = MILLIONS) -> DataFrame:
+    def accounts(self, year: int | None = ACCOUNTS_YEAR, scale: float = MILLIONS) -> DataFrame:
         return read_accounts(self.spark, self.path("supply_use"), year, scale)
 
     def raw_accounts(self) -> DataFrame:

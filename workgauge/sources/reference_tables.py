@@ -62,13 +62,14 @@ def census_cells(spark: SparkSession, path: str, desc_col: str | None = None) ->
     ).filter(F.col("n") > 0)
 
 
-def read_accounts(spark: SparkSession, path: str, year: int = ACCOUNTS_YEAR,
+def read_accounts(spark: SparkSession, path: str, year: int | None = ACCOUNTS_YEAR,
                   scale: float = MILLIONS) -> DataFrame:
-    """Accounts of one year: (year, sector, gva, comp_emp), money times ``scale``."""
+    """Accounts of one year, or of all when it is None: (year, sector, gva, comp_emp), money times ``scale``."""
     df = read_table(spark, path)
-    df = df.filter(F.trim(F.col("year")) == F.lit(str(year)))
+    text = F.trim(F.col("year"))
+    df = df.filter(text.rlike(r"^[0-9]{4}\z") if year is None else text == F.lit(str(year)))
     return df.select(
-        F.trim(F.col("year")).cast("int").alias("year"),
+        text.cast("int").alias("year"),
         F.upper(F.trim(F.col("SIC_Code"))).alias("sector"),
         (plain_number(F.col("GVA_basic_prices")) * F.lit(float(scale))).alias("gva"),
         (plain_number(F.col("COMP_EMP")) * F.lit(float(scale))).alias("comp_emp"),
