@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,12 +87,25 @@ def test_packing_with_hot_phrases_equals_plain(spark):
     vec = _vectors(spark)
     adv = _adverts(spark, ["data, data, sql database, data"] * 30 + TEXTS)
     plain = P.pack_phrases(adv, vec)
-    salted = P.pack_phrases(adv, vec, partitions=4, min_hot_rows=5)
+    salted = P.pack_phrases_by_join(adv, vec, partitions=4, min_hot_rows=5)
     assert salted.hot_phrases
     cols = ["job_id", "n_phrases", "phrases"]
     assert sorted(plain.select(*cols).collect()) == sorted(salted.select(*cols).collect())
 
 
+def test_scoring_in_the_scan_equals_the_join(spark, sf01):
+    """Both routes give the same rows, scores to the last bit."""
+    t = Tables(spark, sf01)
+    adv = t.adverts(extra_columns=P.POSTING)
+    one, other = P.pack_phrases(adv, t.vectors()).drop(P.ROW_ID), P.pack_phrases_by_join(adv, t.vectors()).drop(P.ROW_ID)
+    assert one.columns == other.columns
+    key = lambda df: df.groupBy(F.xxhash64(*df.columns).alias("h")).count().collect()
+    assert sorted(key(one)) == sorted(key(other))
+    occ = P.extract_phrases(adv)
+    scores = lambda f: sorted(f(occ, t.vectors()).collect())
+    assert scores(P.score_phrases) == scores(P.score_phrases_by_join)
+
+
 def test_job_features_top_list(spark):
     vec = _vectors(spark)
     packed = P.pack_phrases(_adverts(spark, ["sql sql data, data, team, sql sql data"]), vec)
@@ -106,3 +122,26 @@ def test_real_tables_scores_in_range(spark, sf001):
     s = P.score_phrases(occ.select("phrase"), t.vectors())
     bad = s.filter((F.col("sim") < -1.0000001) | (F.col("sim") > 1.0000001)).count()
     assert s.count() > 0 and bad == 0
+
+
+def test_reduced_features_match_plain_python(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        scored = [(pos, rng.choice("abcdef"), rng.choice([0.1, 0.44, 0.45, 0.5, 0.9])) for pos in range(rng.choice([0, 1, 3, 30]))]
+        rows.append((dt.date(2024, rng.randrange(1, 4), 1), f"j{rng.randrange(25)}", rng.choice(["2134", None]), scored))
+    rows += rows[:40]
+    groups = {}
+    for date, job, soc, scored in rows:
+        groups.setdefault((date, job, soc), []).extend((-sim, phrase) for _, phrase, sim in scored)
+    packed = spark.createDataFrame(rows, "date date, job_id string, soc_2020 string, phrases array<struct<pos:int,phrase:string,sim:double>>")
+    got = {tuple(r)[:3]: r for r in P.reduce_job_features(packed, 0.45).collect()}
+    want = {k: sorted(x for x in v if -x[0] >= 0.45) for k, v in groups.items()}
+    assert set(got) == {k for k, v in want.items() if v}
+    for key, row in got.items():
+        ok = want[key]
+        assert (row.year, row.month, row.n_chunks_total, row.n_chunks_data) == (2024, key[0].month, len(groups[key]), len(ok))
+        assert row.avg_sim_data == pytest.approx(-sum(x for x, _ in ok) / len(ok))
+        assert (row.top_chunks, row.top_sims) == ([p for _, p in ok[:10]], [-x for x, _ in ok[:10]])
+    plan = P.reduce_job_features(packed, 0.45)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -81,7 +81,12 @@ def summarise(flagged: DataFrame, keys: list[str]) -> DataFrame:
         F.count("*").alias("total_jobs"),
         *[F.sum(F.col(f)).cast("long").alias(f"{f}_jobs") for f in FLAGS],
     )
-    return agg.select(
+    return with_shares(agg, keys)
+
+
+def with_shares(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Counted adverts with their percentages."""
+    return counts.select(
         *keys, "total_jobs", *JOBS,
         *[(F.lit(100.0) * F.col(j) / F.col("total_jobs")).alias(s) for s, j in SHARE_OF.items()],
     )

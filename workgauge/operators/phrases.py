@@ -1,29 +1,33 @@
 """Phrase extraction, scoring and per-advert packing.
 
-The chunker is a native expression (see :mod:`workgauge.functions.text`).  A
-phrase is scored once, however often it occurs: distinct phrases are split into
-words, joined to the word-vector table, averaged and compared with the vector of
-the target word.  Scores go back to the occurrences through a join that salts
-hot phrases, and the occurrences of each advert row are packed into one array
-of (pos, phrase, sim) in text order.
+The chunker is a native expression (see :mod:`workgauge.functions.text`).  The
+score of a phrase compares the mean vector of its words with the vector of the
+target word.  Word vectors are broadcast, so each task scores the phrases of its
+own adverts right after cutting them, and no occurrence is ever shuffled.  A
+vector table too large for that is joined instead: distinct phrases are scored
+once, and their scores go back to the occurrences through a join that salts hot
+phrases.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import TARGET_WORD
 from ..functions import text as T
 from ..functions import vectors as V
-from ..session import broadcast_if_small, spread_rows
-from .common import (
-    DEFAULT_FAIR_SHARE_PARTITIONS, MIN_HOT_ROWS, hot_keys, salted_lookup_join, top_k_per_group,
-)
+from ..session import broadcast_if_small, is_small, spread_rows
+from .common import DEFAULT_FAIR_SHARE_PARTITIONS, MIN_HOT_ROWS, hot_keys, salted_lookup_join
 
 ROW_ID = "row_id"
 META = ["job_id", "date", "year", "month", "soc_2020"]
+# Tell deliveries of one advert apart; kept where the feed has them.
+POSTING = ["posting_id", "collected_at"]
 
 
 def with_row_ids(adverts: DataFrame) -> DataFrame:
@@ -51,6 +55,58 @@ def usable_vectors(vectors: DataFrame, target: str = TARGET_WORD) -> DataFrame:
     ).select("word", "vector")
 
 
+def vector_bytes():
+    """Size of a word-vector row in memory."""
+    return F.size("vector") * 8 + F.length("word") + 48
+
+
+def phrase_scorer(vectors: DataFrame, target: str = TARGET_WORD):
+    """A function from an array of phrases to the array of their scores, or None when the vectors are too many.
+
+    The usable vectors are broadcast once.  Each phrase of a batch is scored
+    once; a phrase without a matched word or with a zero mean vector scores
+    null.  Sums run in the order of :mod:`workgauge.functions.vectors`, so the
+    figures equal those of :func:`score_phrases_by_join` to the last bit.
+    """
+    usable = usable_vectors(vectors, target)
+    if not is_small(usable, row_bytes=vector_bytes()):
+        return None
+    table = usable.toArrow()
+    words = table.column("word").combine_chunks()
+    if not len(words):
+        return lambda phrases: F.transform(phrases, lambda _: F.lit(None).cast("double"))
+    matrix = np.array(table.column("vector").to_pylist(), np.float64).reshape(len(words), -1)
+    held = vectors.sparkSession.sparkContext.broadcast((words, matrix))
+
+    @F.arrow_udf("array<double>")
+    def scores(phrases: pa.Array) -> pa.Array:
+        words, matrix = held.value
+        met = phrases.flatten().dictionary_encode()
+        parts = pc.split_pattern(met.dictionary, " ")
+        row = pc.index_in(parts.flatten(), value_set=words).fill_null(-1).to_numpy(zero_copy_only=False)
+        phrase = np.repeat(np.arange(len(parts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+        phrase, row = phrase[row >= 0], row[row >= 0]
+        counts = np.bincount(phrase, minlength=len(parts))
+        first = np.cumsum(counts) - counts
+        total = np.zeros((len(parts), matrix.shape[1]))
+        for place in range(counts.max(initial=0)):
+            longer = np.flatnonzero(counts > place)
+            total[longer] += matrix[row[first[longer] + place]]
+        mean = total * (1.0 / np.maximum(counts, 1))[:, None]
+        aim = matrix[words.index(target).as_py()]
+        product, own, other = np.zeros(len(parts)), np.zeros(len(parts)), 0.0
+        for value, x in zip(mean.T, aim, strict=True):
+            product, own, other = product + value * x, own + value * value, other + x * x
+        length = np.sqrt(own) * np.sqrt(other)
+        known = (own > 0) & (other > 0)
+        sim = np.clip(np.divide(product, length, out=np.zeros(len(parts)), where=known), -1.0, 1.0)
+        each = pa.array(sim, mask=~known).take(met.indices)
+        offsets = np.concatenate(([0], np.cumsum(pc.list_value_length(phrases).fill_null(0).to_numpy(zero_copy_only=False))))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), each)
+
+    return scores
+
+
 def phrase_vectors(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_WORD) -> DataFrame:
     """(phrase, vec): the mean vector of each distinct phrase's matched words.
 
@@ -60,8 +116,7 @@ def phrase_vectors(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_
     Vectors are summed in word order however the join runs, so a score does not
     depend on the size of the table.
     """
-    usable = broadcast_if_small(usable_vectors(vectors, target),
-                                row_bytes=F.size("vector") * 8 + F.length("word") + 48)
+    usable = broadcast_if_small(usable_vectors(vectors, target), row_bytes=vector_bytes())
     words = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("at", "word"))
     matched = words.join(usable, "word")
     grouped = matched.groupBy("phrase").agg(F.array_sort(F.collect_list(F.struct("at", "vector"))).alias("_ws"))
@@ -76,6 +131,15 @@ def score_phrases(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_W
     Phrases with no matched word or a zero mean vector get no row; when the
     target word has no usable vector the result is empty.
     """
+    scorer = phrase_scorer(vectors, target)
+    if scorer is None:
+        return score_phrases_by_join(phrases, vectors, target)
+    distinct = phrases.select("phrase").distinct()
+    return distinct.select("phrase", scorer(F.array("phrase"))[0].alias("sim")).filter("sim is not null")
+
+
+def score_phrases_by_join(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_WORD) -> DataFrame:
+    """:func:`score_phrases` for any number of word vectors, by joins in the JVM."""
     target_vec = vectors.filter(F.col("word") == F.lit(target)).select("vector").scalar()
     pv = phrase_vectors(phrases.select("phrase").distinct(), vectors, target)
     # A subquery cannot sit inside a lambda, so the target is projected first.
@@ -84,7 +148,37 @@ def score_phrases(phrases: DataFrame, vectors: DataFrame, target: str = TARGET_W
         F.col("sim").isNotNull())
 
 
-def pack_phrases(
+def meta_columns(adverts: DataFrame) -> list[str]:
+    return META + [c for c in POSTING if c in adverts.columns]
+
+
+def pack_phrases(adverts: DataFrame, vectors: DataFrame, mode: str = "digits", target: str = TARGET_WORD,
+                 scorer=None) -> DataFrame:
+    """One row per advert row with its scored phrases in text order.
+
+    Output: row_id, job_id, date, year, month, soc_2020, posting_id and
+    collected_at where the adverts have them, n_phrases (all occurrences, scored
+    or not) and phrases array<struct<pos, phrase, sim>>, empty (never null) when
+    the row has no scored phrase.
+
+    Adverts stay in the tasks that read them.  A ``scorer`` made before by
+    :func:`phrase_scorer` may be given for repeated use.  Callers that finish
+    with the result should call ``result.release()``.
+    """
+    scorer = scorer or phrase_scorer(vectors, target)
+    if scorer is None:
+        return pack_phrases_by_join(adverts, vectors, mode, target)
+    rows = spread_rows(with_row_ids(adverts), ROW_ID)
+    cut = rows.select(ROW_ID, *meta_columns(adverts), T.phrases(F.col("full_text"), mode).alias("_p"))
+    scored = cut.withColumn("_s", scorer("_p"))
+    every = F.transform("_p", lambda p, i: F.struct(i.alias("pos"), p.alias("phrase"), F.get("_s", i).alias("sim")))
+    packed = scored.select(ROW_ID, *meta_columns(adverts), F.size("_p").alias("n_phrases"),
+                           F.filter(every, lambda p: p["sim"].isNotNull()).alias("phrases"))
+    packed.release = lambda: None  # nothing is kept between uses here
+    return packed
+
+
+def pack_phrases_by_join(
     adverts: DataFrame,
     vectors: DataFrame,
     mode: str = "digits",
@@ -92,11 +186,7 @@ def pack_phrases(
     partitions: int = DEFAULT_FAIR_SHARE_PARTITIONS,
     min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
-    """One row per advert row with its scored phrases in text order.
-
-    Output: row_id, job_id, date, year, month, soc_2020, n_phrases (all
-    occurrences, scored or not) and phrases array<struct<pos, phrase, sim>>,
-    empty (never null) when the row has no scored phrase.
+    """:func:`pack_phrases` for any number of word vectors, by joins in the JVM.
 
     The per-phrase occurrence counts are kept (persisted) between their uses:
     the distinct phrases to score and the hot-phrase check.  Callers that
@@ -107,7 +197,7 @@ def pack_phrases(
     # rides on its first occurrence, and a row without phrases keeps one row
     # (posexplode_outer).  Row ids therefore never have to agree between two
     # evaluations of the input.
-    occ = rows.select(ROW_ID, F.struct(*META).alias("_m"),
+    occ = rows.select(ROW_ID, F.struct(*meta_columns(adverts)).alias("_m"),
                       F.posexplode_outer(T.phrases(F.col("full_text"), mode)).alias("pos", "phrase"))
     occ = occ.select(
         ROW_ID, "pos", "phrase",
@@ -119,7 +209,7 @@ def pack_phrases(
     counts = (occ.filter(F.col("phrase").isNotNull()).groupBy("phrase").agg(F.count("*").alias("n"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     hot = hot_keys(counts, "phrase", partitions, min_hot_rows)
-    scores = score_phrases(counts.select("phrase"), vectors, target).select(F.col("phrase").alias("_k"), "sim")
+    scores = score_phrases_by_join(counts.select("phrase"), vectors, target).select(F.col("phrase").alias("_k"), "sim")
     scored = salted_lookup_join(occ, scores, "_k", hot, F.xxhash64(ROW_ID, "pos"), how="left")
     packed = scored.groupBy(ROW_ID).agg(
         F.max("m").alias("m"),
@@ -127,7 +217,7 @@ def pack_phrases(
         F.array_sort(F.collect_list(F.when(F.col("sim").isNotNull(), F.struct("pos", "phrase", "sim"))))
         .alias("phrases"),
     )
-    result = packed.select(ROW_ID, *[F.col("m")[c].alias(c) for c in META], "n_phrases", "phrases")
+    result = packed.select(ROW_ID, *[F.col("m")[c].alias(c) for c in meta_columns(adverts)], "n_phrases", "phrases")
     result.release = counts.unpersist
     result.hot_phrases = hot
     return result
@@ -175,38 +265,31 @@ def job_features(packed: DataFrame, min_sim: float = 0.45, top_k: int = 10,
     )
 
 
-def reduce_job_features(packed: DataFrame, min_sim: float = 0.45, top_k: int = 10,
-                        phrase_rows: DataFrame | None = None) -> DataFrame:
+def reduce_job_features(packed: DataFrame, min_sim: float = 0.45, top_k: int = 10) -> DataFrame:
     """Per dated advert (date, job_id, soc_2020) with at least one passing phrase.
 
     Repeated advert rows fall into one group; counts are of scored occurrences.
-    The top list is bounded by a two-level ranking, so a group of many copies is
-    never collected whole.  ``phrase_rows`` (date, job_id, soc_2020, row_id,
-    pos, phrase, sim) may be given instead of exploding ``packed``.
+    Each row is first reduced to its counts and its own top list, so adverts are
+    shuffled once and with ``top_k`` phrases at most.  The lists of a group are
+    ranked by a sort that can spill, and only ``top_k`` phrases are gathered.
     """
     keys = ["date", "job_id", "soc_2020"]
-    occ = phrase_rows if phrase_rows is not None else packed.select(*keys, ROW_ID, F.inline("phrases"))
-    stats = occ.groupBy(*keys).agg(
-        F.count("*").alias("n_chunks_total"),
-        F.count_if(F.col("sim") >= F.lit(min_sim)).alias("n_chunks_data"),
-        F.avg(F.when(F.col("sim") >= F.lit(min_sim), F.col("sim"))).alias("avg_sim_data"),
-    ).filter(F.col("n_chunks_data") > 0)
-    top = top_k_per_group(
-        occ.filter(F.col("sim") >= F.lit(min_sim)), keys,
-        sort_fields=[-F.col("sim"), F.col("phrase")], payload=[F.col("sim")],
-        spread=F.xxhash64(ROW_ID, "pos"), k=top_k, out="_top",
-    )
-    # soc_2020 may be null and still forms a group, so the keys are matched null-safely.
-    cond = [stats[k].eqNullSafe(top[k]) for k in keys]
-    joined = stats.join(top, cond, "left").select(*[stats[k] for k in keys], *[c for c in stats.columns
-                                                                               if c not in keys], "_top")
-    return joined.select(
-        "date", "job_id", "soc_2020",
-        F.year("date").alias("year"), F.month("date").alias("month"),
-        "n_chunks_total", "n_chunks_data", "avg_sim_data",
-        F.transform("_top", lambda s: s["_s1"]).alias("top_chunks"),
-        F.transform("_top", lambda s: s["_p0"]).alias("top_sims"),
-    )
+    ranked = F.array_sort(F.transform(passing("phrases", min_sim), lambda p: F.struct((-p["sim"]).alias("k"), p["phrase"].alias("phrase"))))
+    rows = packed.select(*keys, F.size("phrases").alias("_n"), ranked.alias("_ok"))
+    total = F.aggregate("_ok", F.lit(0.0), lambda acc, p: acc - p["k"])
+    # The counts of a row travel with the first of its phrases.
+    lists = rows.select(*keys, "_n", F.size("_ok").alias("_hits"), total.alias("_sum"),
+                        F.posexplode_outer(F.slice("_ok", 1, top_k)).alias("_at", "_top"))
+    first = F.coalesce("_at", F.lit(0)) == 0
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_top").asc_nulls_last()))
+    groups = lists.withColumn("_place", place).groupBy(*keys).agg(
+        F.sum(F.when(first, F.col("_n"))).alias("n_chunks_total"), F.sum(F.when(first, F.col("_hits"))).alias("n_chunks_data"),
+        F.sum(F.when(first, F.col("_sum"))).alias("_sum"),
+        F.array_sort(F.collect_list(F.when(F.col("_place") <= top_k, F.col("_top")))).alias("_top"))
+    return groups.filter("n_chunks_data > 0").select(
+        *keys, F.year("date").alias("year"), F.month("date").alias("month"), "n_chunks_total", "n_chunks_data",
+        (F.col("_sum") / F.col("n_chunks_data")).alias("avg_sim_data"),
+        F.transform("_top", lambda s: s["phrase"]).alias("top_chunks"), F.transform("_top", lambda s: -s["k"]).alias("top_sims"))
 
 
 def count_data_phrases(exploded: DataFrame, min_sim: float = 0.50) -> DataFrame:

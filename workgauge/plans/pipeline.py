@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..config import ADVERT_YEARS, PRESETS, STOP_WORDS, TARGET_WORD, Preset
 from ..functions import text as T
-from ..functions.codes import parse_iso_date
 from ..operators import classify as K
 from ..operators import phrases as P
 from ..operators import sectors as S
@@ -52,7 +51,7 @@ FEATURE_COLUMNS = [
 
 
 # Part of the key of every stored stage; raise it when a formula changes.
-METHOD_VERSION = 2
+METHOD_VERSION = 3
 
 
 class Workspace:
@@ -69,7 +68,7 @@ class Workspace:
         self.root = (root or f"{work_dir(spark)}/workgauge").rstrip("/")
 
     def table_id(self, name: str) -> int | None:
-        row = storage.files_id(self.spark.read.parquet(self.tables.path(name))).first()
+        row = storage.files_id(self.tables.files(name)).first()
         return row["id"] if row else None
 
     @cached_property
@@ -84,14 +83,13 @@ class Workspace:
 
     def advert_years(self) -> dict[int, str]:
         """An id of the advert files that hold each year."""
-        dated = self.tables.raw_adverts().withColumn("year", F.year(parse_iso_date(F.col("date"))))
-        return {r["year"]: str(r["id"]) for r in storage.files_id(dated, "year").collect()}
+        return {r["year"]: str(r["id"]) for r in storage.files_id(self.tables.advert_files(), "year").collect()}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, self.inputs_id, *parts])
 
 
-PACKED_SCHEMA = ("job_id string, date date, soc_2020 string, n_phrases int, "
+PACKED_SCHEMA = ("job_id string, date date, soc_2020 string, posting_id string, collected_at timestamp, n_phrases int, "
                  "phrases array<struct<pos:int,phrase:string,sim:double>>, year int, month int")
 
 
@@ -104,8 +102,8 @@ def packed_dataset(spark: SparkSession, workspace: Workspace, mode: str = "digit
     return storage.YearlyDataset(spark, f"{workspace.root}/packed_phrases/{storage.config_hash(cfg)}")
 
 
-def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFrame, years) -> DataFrame:
-    """Scored phrase rows stored by year and day (one folder per posting date).
+def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFrame, years) -> None:
+    """Store scored phrase rows by year and day (one folder per posting date), for readers of single days.
 
     Rows are rebalanced by day before the write, so each day folder gets few
     files of a useful size.  A year is written again when its packed phrases
@@ -121,11 +119,6 @@ def store_phrase_rows(spark: SparkSession, workspace: Workspace, packed: DataFra
         rows = packed.filter(F.col("year").isin(pending)).select(
             "year", "date", "job_id", "soc_2020", P.ROW_ID, F.inline("phrases"))
         ds.write_years(rows, pending, versions)
-    stored = ds.read(years)
-    if stored is None:
-        stored = spark.createDataFrame([], "year int, date date, job_id string, soc_2020 string, "
-                                           "row_id long, pos int, phrase string, sim double")
-    return stored.withColumn("date", F.col("date").cast("date"))
 
 
 def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Workspace,
@@ -147,7 +140,7 @@ def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Work
     vectors = tables.vectors()
     for i in range(0, len(pending), years_per_job):
         chunk = pending[i:i + years_per_job]
-        packed = P.pack_phrases(tables.adverts(chunk), vectors, mode, target)
+        packed = P.pack_phrases(tables.adverts(chunk, P.POSTING), vectors, mode, target)
         try:
             ds.write_years(packed.drop(P.ROW_ID), chunk, inputs)
         finally:
@@ -155,7 +148,7 @@ def extract_phrases_by_year(spark: SparkSession, tables: Tables, workspace: Work
     stored = ds.read(years)
     if stored is None:
         stored = spark.createDataFrame([], PACKED_SCHEMA)
-    stored = stored.select("job_id", "date", "year", "month", "soc_2020", "n_phrases", "phrases")
+    stored = stored.select(*P.META, *P.POSTING, "n_phrases", "phrases")
     return P.with_row_ids(stored)
 
 
@@ -183,11 +176,11 @@ class Run:
     through the pointer instead of being built again.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, preset: str | Preset = "final",
+    def __init__(self, spark: SparkSession, tables_dir: str | Tables, preset: str | Preset = "final",
                  publish: bool = False, workspace: Workspace | None = None, force: bool = False,
                  reuse: bool = False, **overrides):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
+        self.tables = tables_dir if isinstance(tables_dir, Tables) else Tables(spark, tables_dir)
         p = PRESETS[preset] if isinstance(preset, str) else preset
         self.preset = p.with_(**overrides) if overrides else p
         self.ws = workspace or Workspace(spark, self.tables)
@@ -251,14 +244,11 @@ class Run:
     def job_features(self) -> DataFrame:
         return self._stage("job_features", lambda: P.job_features(self.packed, self.preset.min_sim))
 
-    @cached_property
-    def phrase_rows(self) -> DataFrame:
-        return store_phrase_rows(self.spark, self.ws, self.packed, self.preset.years)
-
     @cached_property
     def reduced(self) -> DataFrame:
-        return self._stage("job_features", lambda: P.reduce_job_features(
-            None, self.preset.min_sim, phrase_rows=self.phrase_rows))
+        """Features per dated advert; the phrase rows behind them are stored by day."""
+        store_phrase_rows(self.spark, self.ws, self.packed, self.preset.years)
+        return self._stage("job_features", lambda: P.reduce_job_features(self.packed, self.preset.min_sim))
 
     @cached_property
     def flagged(self) -> DataFrame:

@@ -19,6 +19,7 @@ from ..functions import codes as C
 from ..operators import classify as K
 from ..operators import phrases as P
 from ..operators import reports as R
+from ..operators import reposts as RP
 from ..operators import sampling as SM
 from ..operators import sectors as S
 from ..operators import trends as TR
@@ -28,7 +29,7 @@ from ..operators import vocabulary as W
 from ..sources import adverts as A
 from ..sources import storage
 from .pipeline import Run, Workspace, extract_phrases_by_year
-from .tables import Tables
+from .tables import ExportedTables, Tables
 
 EXPLODED = ["job_id", "soc_2020", "year", "month", "pos", "phrase", "sim"]
 PACKED = ["job_id", "soc_2020", "year", "month", "phrases"]
@@ -275,6 +276,12 @@ def intensity_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.intensity_change_drivers(_sensitive(spark, tables_dir).occupations)
 
 
+def repost_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly data intensity with every posting, with first postings only and without reposted adverts."""
+    run = _sensitive(spark, tables_dir)
+    return RP.repost_effect(run.packed, run.polished)
+
+
 def publish_versioned_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the final occupation summary as a new version; return the latest version."""
     run = _final(spark, tables_dir)
@@ -425,6 +432,11 @@ data_investment_dictionary_v2 = _preset_job("dictionary_v2")
 data_investment_features = _preset_job("features")
 
 
+def data_investment_from_exports(spark: SparkSession, exports_dir: str, vectors_path: str) -> DataFrame:
+    """The census preset end to end on CSV exports of adverts, census matrix and accounts."""
+    return Run(spark, ExportedTables(spark, exports_dir, vectors_path), "census", publish=True).valuation
+
+
 def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, Tables(spark, tables_dir))
     frames = []

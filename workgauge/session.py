@@ -52,9 +52,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       max_bytes: int = MAX_BROADCAST_BYTES, row_bytes=None) -> DataFrame:
-    """Hint a broadcast only when the table is proven small; otherwise leave the join to shuffle.
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES,
+             row_bytes=None) -> bool:
+    """Whether a table fits into every executor and the driver.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on large
     inputs.  ``row_bytes`` (a column expression, default a fixed 64 bytes per
@@ -63,8 +63,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     """
     size = row_bytes if row_bytes is not None else F.lit(64)
     probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
-    small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
-    return F.broadcast(df) if small else df
+    return probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES, row_bytes=None) -> DataFrame:
+    """Hint a broadcast only when the table is proven small (:func:`is_small`); otherwise leave the join to shuffle."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes, row_bytes) else df
 
 
 def spread_rows(df: DataFrame, *keys: str) -> DataFrame:

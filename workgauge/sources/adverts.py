@@ -81,20 +81,22 @@ def drop_empty_text(adverts: DataFrame) -> DataFrame:
 
 
 def read_adverts_csv(spark: SparkSession, root: str, years=ADVERT_YEARS,
-                     drop_empty: bool = True) -> DataFrame:
+                     drop_empty: bool = True, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Adverts from ``root/<year>/`` folders of multi-line CSV files with a header.
 
     Fields may span lines and contain doubled quotes; the date is parsed as
-    yyyy-MM-dd.  The five method columns are selected by name within each year,
-    so years may order their columns differently.
+    yyyy-MM-dd.  The five method columns, and extra ones in their usual types,
+    are selected by name within each year, so years may order their columns
+    differently.
     """
     reader = (
         spark.read.option("header", True).option("multiLine", True)
         .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
+    more = [F.col(c).try_cast(ADVERT_SOURCE_SCHEMA[c].dataType).alias(c) for c in extra_columns]
     frames = [reader.csv(f"{root.rstrip('/')}/{y}").select(
-        parse_iso_date(F.col("date")).alias("date"), "job_id", "soc_2020", "job_title", "full_text") for y in years]
+        parse_iso_date(F.col("date")).alias("date"), "job_id", "soc_2020", "job_title", "full_text", *more) for y in years]
     out = reduce(DataFrame.unionByName, frames)
     return drop_empty_text(out) if drop_empty else out
 

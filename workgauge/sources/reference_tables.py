@@ -24,7 +24,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def census_description_column(df: DataFrame, desc_col: str | None = None) -> str:
-    return desc_col or df.columns[0]
+    """The column holding code and title: the named one, ``occupation_description`` or else the first."""
+    return desc_col or ("occupation_description" if "occupation_description" in df.columns else df.columns[0])
 
 
 def read_census(spark: SparkSession, path: str, desc_col: str | None = None) -> DataFrame:

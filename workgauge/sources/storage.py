@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER_SCHEMA = "version string, path string, published_ns long, rows long, config string"
@@ -63,14 +63,18 @@ def publish_version(df: DataFrame, base: str, config: dict | None = None, verify
     return path
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Folder of the most recently published version under ``base``, or None."""
+def latest_version(spark: SparkSession, base: str, where: Column | None = None) -> str | None:
+    """Folder of the most recently published version under ``base``, or None.
+
+    ``where`` picks among the recorded versions, for example by their ``config``.
+    """
     try:
         ptr = spark.read.schema(POINTER_SCHEMA).json(f"{base.rstrip('/')}/pointers")
     except AnalysisException as exc:
         if _missing(exc):
             return None
         raise
+    ptr = ptr if where is None else ptr.filter(where)
     row = ptr.orderBy(F.col("published_ns").desc(), F.col("version").desc()).select("path").first()
     return row["path"] if row else None
 

@@ -1,51 +1,67 @@
 """Keeping the occupation summary current while adverts arrive.
 
-Adverts are read with Structured Streaming.  Each micro-batch is scored with a
-fixed vocabulary and reduced to its contribution: one row per distinct advert
-(year, job_id, soc_2020) plus one row per distinct matched term.  The
-contribution is written to ``state/batch=<id>``, overwriting that batch's own
-folder, so a batch replayed after a failure replaces itself instead of
-counting twice.  The summary is then derived again from the whole state, so
-late adverts update the years they belong to, and is published as a new
-version of the summary table.
+Adverts are read with Structured Streaming and matched with a fixed vocabulary.
+The stream's state holds, per distinct advert (year, job_id, soc_2020), the
+terms met so far.  A batch touches only the adverts that it brings: each tells
+how many terms it had before and has now, the differences are added to the
+summary of the batch before, and the sum is published as a new version.  Late
+adverts update the years they belong to.  A batch that is replayed after a
+failure starts from the same state and the same earlier summary, so nothing
+counts twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import ADVERT_YEARS, REVISED_ANCHORS
 from ..functions import codes as C
+from ..functions import text as T
 from ..operators import classify as K
 from ..operators import phrases as P
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, materialize
 from ..sources import storage
 from ..sources.adverts import ADVERT_SOURCE_SCHEMA, advert_universe
 
-STATE_SCHEMA = "year int, job_id string, soc_2020 string, phrase string"
+CHANGE_SCHEMA = "year int, job_id string, soc_2020 string, terms_before int, terms_now int"
 
 
-def batch_contribution(batch: DataFrame, vocab_terms: DataFrame, vectors: DataFrame,
-                       min_sim: float, years=ADVERT_YEARS, soc_mode: str = "regex") -> DataFrame:
-    """Distinct advert triples of a batch (phrase null) and their distinct matched terms."""
-    adverts = advert_universe(batch, years)
-    adverts = adverts.filter(C.soc4(F.col("soc_2020"), soc_mode).isNotNull())
-    packed = P.pack_phrases(adverts, vectors)
-    matched = K.match_vocabulary(packed, vocab_terms, min_sim).select(*K.TRIPLE, "phrase")
-    universe = packed.select(*K.TRIPLE, F.lit(None).cast("string").alias("phrase"))
-    out = matched.unionByName(universe).distinct()
-    out.release = packed.release
-    return out
+def matched_terms(adverts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(year, job_id, soc_2020, phrase): each vocabulary term of an advert, and one row without a term."""
+    found = F.array_append(F.array_distinct(T.phrases(F.col("full_text"))), F.lit(None))
+    rows = adverts.select(*K.TRIPLE, F.explode(found).alias("phrase"))
+    known = terms.select("phrase", F.lit(True).alias("_known"))
+    return rows.join(known, "phrase", "left").filter("phrase is null or _known").select(*K.TRIPLE, "phrase")
+
 
+def advert_changes(matched: DataFrame) -> DataFrame:
+    """Terms of every advert in a batch before and after it; ``terms_before`` is null for a new advert."""
+    def update(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = list(state.get[0]) if state.exists else None
+        now = set(before or []).union(*[part["phrase"].dropna() for part in rows])
+        state.update((sorted(now),))
+        yield pd.DataFrame({"year": [key[0]], "job_id": [key[1]], "soc_2020": [key[2]],
+                            "terms_before": pd.array([None if before is None else len(before)], "Int32"),
+                            "terms_now": [len(now)]})
 
-def summary_from_state(state: DataFrame, threshold: int = 3, anchors=REVISED_ANCHORS,
-                       soc_mode: str = "regex") -> DataFrame:
-    """Occupation summary over the accumulated contributions."""
-    per_advert = state.groupBy(*K.TRIPLE).agg(F.count_distinct("phrase").alias("unique_data_terms"))
-    coded = per_advert.withColumn("soc4", C.soc4(F.col("soc_2020"), soc_mode)).filter(F.col("soc4").isNotNull())
-    flagged = K.add_flags(coded, "unique_data_terms", threshold, anchors)
-    return K.occupation_summary(flagged)
+    return matched.groupBy(*K.TRIPLE).applyInPandasWithState(
+        update, CHANGE_SCHEMA, "terms array<string>", "update", GroupStateTimeout.NoTimeout)
+
+
+def summary_changes(changes: DataFrame, threshold: int, anchors, soc_mode: str) -> DataFrame:
+    """What a batch adds to the counts of each year and occupation."""
+    counted = changes.select(
+        *K.TRIPLE, C.soc4(F.col("soc_2020"), soc_mode).alias("soc4"),
+        F.inline(F.array(F.struct(F.lit(1).alias("sign"), F.col("terms_now").alias("terms")),
+                         F.struct(F.lit(-1).alias("sign"), F.col("terms_before").alias("terms")))))
+    flagged = K.add_flags(counted.filter("terms is not null"), "terms", threshold, anchors)
+    return flagged.groupBy("year", "soc4").agg(
+        F.sum("sign").alias("total_jobs"), *[F.sum(F.col("sign") * F.col(f)).alias(f"{f}_jobs") for f in K.FLAGS])
 
 
 def start_occupation_summary_stream(
@@ -59,29 +75,34 @@ def start_occupation_summary_stream(
     anchors=REVISED_ANCHORS,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    soc_mode: str = "regex",
 ):
     """Start the streaming job over Parquet advert files arriving in ``source``.
 
-    ``base`` holds the checkpoint (progress), the per-batch state and the
-    published summary versions.  Returns the StreamingQuery.
+    ``base`` holds the checkpoint (progress and state) and the published summary
+    versions.  A phrase always has the same score, so the vocabulary is scored
+    once and the stream itself needs no word vectors.  Returns the StreamingQuery.
     """
     base = base.rstrip("/")
-    terms = broadcast_if_small(vocabulary.select("phrase").distinct())
+    scored = P.score_phrases(vocabulary.select("phrase"), vectors).filter(F.col("sim") >= F.lit(min_sim))
+    terms = broadcast_if_small(materialize(scored.select("phrase")))
     reader = spark.readStream.schema(ADVERT_SOURCE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        contribution = batch_contribution(batch, terms, vectors, min_sim)
-        try:
-            contribution.write.mode("overwrite").parquet(f"{base}/state/batch={batch_id}")
-        finally:
-            contribution.release()
-        state = spark.read.schema(STATE_SCHEMA).parquet(f"{base}/state")
-        storage.publish_version(summary_from_state(state, threshold, anchors), f"{base}/summary")
-
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint")
+    adverts = advert_universe(reader.parquet(source), ADVERT_YEARS)
+    adverts = adverts.filter(C.soc4(F.col("soc_2020"), soc_mode).isNotNull())
+    batch_of = F.get_json_object("config", "$.batch").cast("long")
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        counts = summary_changes(changes, threshold, anchors, soc_mode)
+        before = storage.latest_version(spark, f"{base}/summary", batch_of < batch_id)
+        if before is not None:
+            counts = counts.unionByName(spark.read.parquet(before).select(*counts.columns))
+        totals = counts.groupBy("year", "soc4").agg(*[F.sum(c).cast("long").alias(c) for c in ("total_jobs", *K.JOBS)])
+        storage.publish_version(K.with_shares(totals, ["year", "soc4"]), f"{base}/summary", {"batch": batch_id})
+
+    writer = (advert_changes(matched_terms(adverts, terms)).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", f"{base}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
