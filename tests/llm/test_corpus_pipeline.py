@@ -35,3 +35,24 @@ def test_planted_documents_go_and_clean_ones_stay(spark, scratch):
 def test_empty_tables(spark, scratch):
     write_tables(spark, scratch, [], [], [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_without_usable_labels_nothing_is_toxic(spark, scratch):
+    rng = random.Random(3)
+    rows = [(i, made_up_text(rng), "en", "s", 1) for i in range(50)]
+    for name, labels in (("none", []), ("others", [(i, 1, i % 2) for i in range(900, 950)]), ("empty", [(i, None, None) for i in range(50)]),
+                         ("toxic", [(i, 1, 1) for i in range(20)])):
+        write_tables(spark, f"{scratch}/{name}", rows, labels, [])
+        assert corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{scratch}/{name}/documents.parquet"), f"{scratch}/{name}").count() == 50
+
+
+def test_near_copies_leave_no_fragments(spark, scratch):
+    rng = random.Random(4)
+    clean = [(i, made_up_text(rng, 8)) for i in range(40)]
+    near = []
+    for i, text in clean[:20]:
+        words = text.split(" ")
+        words[rng.randrange(1, len(words) - 1)] = "changed"
+        near.append((100 + i, " ".join(words)))
+    write_tables(spark, scratch, [(i, t, "en", "s", len(t)) for i, t in clean + near], [], [])
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()) == list(range(40))

@@ -71,3 +71,18 @@ def test_finds_long_items_wherever_they_begin(spark):
     rows = [(n, f"{fill(before)} {text} {fill(100)}") for n, text in items for before in range(0, 700, 37)]
     found = spark.createDataFrame(rows, "n long, text string").select("n", D.benchmark_items(F.col("text"), indexes).alias("f"))
     assert all([x.item_id for x in r.f] == [r.n] for r in found.collect())
+
+
+def test_finds_short_answers_and_short_items(spark):
+    # Made-up questions whose answers have one to three words.
+    asked = [(1, "which city on the river hosted the first lantern fair", "Paris"), (2, "who flew the paper glider over the dunes", "Wright brothers"),
+             (3, "what did the miller carry up the tower", "three old bells"), (4, "name the green harbour town", ""), (5, "blue comet", "Zeno")]
+    indexes = D.build_indexes(spark.createDataFrame(asked, "item_id long, question string, answer string"))
+    whole = [(10 + n, " ".join(f"q{n}x{i}" for i in range(n))) for n in range(4, 12)]
+    indexes += D.build_indexes(D.split_items(spark.createDataFrame(whole, "item_id long, text string")))
+    fill = lambda n: " ".join(f"f{i}" for i in range(n))
+    rows = [(i, f"{fill(before)} {q}? {a}. {fill(80)}") for i, q, a in asked for before in (0, 50, 61, 130)]
+    rows += [(i, f"{fill(before)} {text} {fill(80)}") for i, text in whole for before in (0, 60, 127)]
+    rows += [(-i, f"{fill(20)} {q} {fill(9)}") for i, q, a in asked if a] + [(-9, fill(500)), (-10, "Paris"), (-11, "old bells in Paris")]
+    found = spark.createDataFrame(rows, "n long, text string").select("n", D.benchmark_items(F.col("text"), indexes).alias("f"))
+    assert all([x.item_id for x in r.f] == ([r.n] if r.n > 0 else []) for r in found.collect())

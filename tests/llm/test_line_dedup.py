@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from workgauge.llm import line_dedup
 from workgauge.llm.line_dedup import drop_repeated_runs
+from workgauge.operators.common import hot_keys
 
 
 def by_hand(rows, k):
@@ -49,3 +51,35 @@ def test_long_line_is_a_run_of_its_own(spark):
     got = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {
         1: (rows[0][1], 0), 2: ("", 1), 3: ("a\nb\nc", 2), 4: (rows[3][1], 0), 5: ("x\ny", 2), 6: (unspaced[:99], 0)}
+
+
+def test_brackets_and_paragraph_breaks_survive(spark):
+    # Made-up code and prose with lines that any text repeats.
+    code = "int {}(int x) {{\n  if (x) {{\n    return x + {};\n  }}\n}}\n"
+    passage = "this made up notice stands in\nmany files of the test corpus and\n\nhas three lines"
+    rows = [(1, code.format("one", 1) + "\n" + code.format("two", 2)), (2, code.format("six", 6)), (3, "a\n\n\nb"), (4, "c\n\n\nd"),
+            (5, f"x\n{passage}\ny"), (6, f"first\n\n{passage}\n\nlast"), (7, f"{passage}")]
+    got = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), min_words=10).collect()
+    want = dict(rows) | {6: "first\n\n\nlast", 7: ""}
+    assert {r.doc_id: r.text for r in got} == want
+
+
+def test_near_copies_stay_whole(spark):
+    lines = [f"line {i} of a made up text with ten words" for i in range(12)]
+    changed = [x if i != 5 else "another line" for i, x in enumerate(lines)]
+    half = lines[:6] + [f"new words {i} in the second half of this text" for i in range(6)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(changed)), (3, "\n".join(half)), (4, "\n".join(lines))]
+    got = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), most_removed=2 / 3).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {
+        1: (rows[0][1], 0), 2: (rows[1][1], 0), 3: ("\n".join(half[6:]), 6), 4: ("", 12)}
+
+
+def test_common_runs_are_dealt_over_tasks(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(line_dedup, "hot_keys", lambda counts, key: found.extend(
+        hot_keys(counts, key, partitions=8, min_hot_rows=20)) or found)
+    rng = random.Random(1)
+    rows = [(i, "\n".join([rng.choice("ab"), "x", "y", rng.choice("cd")])) for i in range(200)]
+    got = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == by_hand(rows, 2)
+    assert found

@@ -37,23 +37,34 @@ INDEX_BYTES = 32 << 20
 FOUND = "array<struct<item_id: long, score: double, question: double, answer: double, word: int>>"
 
 
+class Part(NamedTuple):
+    """Distinct runs of ``size`` words of a question or an answer: three, or all words where there are fewer."""
+
+    size: int
+    runs: np.ndarray
+
+
 class Item(NamedTuple):
     id: int
-    question: np.ndarray
-    answer: np.ndarray
+    question: Part
+    answer: Part
 
 
-def trigrams(hashes: np.ndarray) -> np.ndarray:
-    """Distinct hashes of three words in a row; of all words where there are fewer."""
-    n = min(3, len(hashes))
-    if not n:
-        return hashes
+def word_runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Distinct hashes of ``n`` words in a row."""
+    if len(hashes) < n or not n:
+        return hashes[:0]
     rolled = hashes[:len(hashes) - n + 1].copy()
     for i in range(1, n):
         rolled = words.mix(rolled) + hashes[i:len(hashes) - n + 1 + i]
     return np.unique(rolled)
 
 
+def part_of(hashes: np.ndarray) -> Part:
+    size = min(3, len(hashes))
+    return Part(size, word_runs(hashes, size))
+
+
 class Postings(NamedTuple):
     items: list[int]
     impacts: list[float]
@@ -69,7 +80,7 @@ class Index:
         self.stride = stride
         parts = [words.scan(x, fold_case=True, plain=True) for x in (questions, answers)]
         own = [[p.hashes[p.first[i]:p.first[i + 1]] for p in parts] for i in range(len(ids))]
-        self.items = [Item(i, trigrams(q), trigrams(a)) for i, (q, a) in zip(ids, own, strict=True)]
+        self.items = [Item(i, part_of(q), part_of(a)) for i, (q, a) in zip(ids, own, strict=True)]
         counted = [np.unique(np.concatenate(x), return_counts=True) for x in own]
         self.terms, held_by = np.unique(np.concatenate([t for t, _ in counted]), return_counts=True)
         idf = np.log(1 + (len(ids) - held_by + 0.5) / (held_by + 0.5))
@@ -186,9 +197,11 @@ def find(index: Index, texts: pa.Array, rules: Rules) -> list[list[dict]]:
                     continue
                 text, number = divmod(int(passage[heads[h]]), longest)
                 start = int(scanned.first[text]) + number * index.stride
-                held = trigrams(scanned.hashes[start:min(start + 2 * index.stride, int(scanned.first[text + 1]))])
+                own = scanned.hashes[start:min(start + 2 * index.stride, int(scanned.first[text + 1]))]
+                held = {n: word_runs(own, n) for n in {part.size for item, _ in hits for part in index.items[item][1:]}}
                 for item, score in hits:
-                    question, answer = (float(np.isin(x, held).mean()) if len(x) else 1.0 for x in index.items[item][1:])
+                    question, answer = (float(np.isin(part.runs, held[part.size]).mean()) if part.size else 1.0
+                                        for part in index.items[item][1:])
                     if question < rules.question or answer < rules.answer:
                         continue
                     best = found[text].get(item)
@@ -242,7 +255,7 @@ def benchmark_items(text: Column, indexes: list, threshold: float = 0.6, questio
 
     ``score`` is the share of the item's BM25 mass in its best passage, which
     begins at ``word``; ``question`` and ``answer`` are the shares of their word
-    trigrams found there.  Null and empty texts contain nothing.
+    trigrams found there; a part of one or two words must stand there whole.  Null and empty texts contain nothing.
     """
     rules = Rules(threshold, question, answer)
     found = [search_one(text.cast("string"), shared, rules) for shared in indexes]

@@ -22,13 +22,18 @@ from workgauge.llm.tables import remainder, table
 
 BITS = 20
 STEM_BYTES = (4, 5, 6)
+# Numbers of the rows that carry something else than a column's weight.
+BIAS, BOTH_KINDS = -1, -2
 PAIR, SKIP, STEM = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
 
 class Model(NamedTuple):
+    """Weights of the telling columns; ``both_kinds`` tells whether toxic and harmless texts were learned from."""
+
     columns: np.ndarray
     weights: np.ndarray
     bias: float
+    both_kinds: bool = True
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +87,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     Rows of ``labels`` without an id or a label are ignored; a document labelled
     more than once counts as toxic if any label says so.  Without any labelled
-    document every text scores 0.5.
+    document every text scores 0.5.  With labels of one kind only, scores say
+    nothing about a text, which ``both_kinds`` of the model tells.
     """
     label = F.col(label_col).cast("int")
     known = (labels.select(F.col(id_col).alias("id"), label.alias("label")).dropna()
@@ -107,13 +113,14 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         table = table.sort_by([("id", "ascending"), ("label", "ascending"), ("n", "ascending")])
         rows = [r.values.to_numpy(zero_copy_only=False) for r in table.column("columns")]
         model = fit(rows, table.column("label").to_numpy().clip(0, 1), alpha, beta, l1, l2, epochs)
-        return pa.table({"column": pa.array([-1, *model.columns], pa.int32()),
-                         "weight": pa.array([model.bias, *model.weights], pa.float64())})
+        both = pa.compute.count_distinct(table.column("label")).as_py() > 1
+        return pa.table({"column": pa.array([BIAS, BOTH_KINDS, *model.columns], pa.int32()),
+                         "weight": pa.array([model.bias, float(both), *model.weights], pa.float64())})
 
     got = sample.groupBy(F.lit(0).alias("all")).applyInArrow(lambda t: train(t), "column int, weight double").toArrow()
     columns, weights = got.column("column").to_numpy(), got.column("weight").to_numpy()
     kept = columns >= 0
-    return Model(columns[kept], weights[kept], float(weights[~kept].sum()))
+    return Model(columns[kept], weights[kept], float(weights[columns == BIAS].sum()), bool(weights[columns == BOTH_KINDS].any()))
 
 
 def toxicity(text: Column, model: Model) -> Column:
