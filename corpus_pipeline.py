@@ -6,6 +6,7 @@ before it kept.  All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,19 @@ from workgauge.llm import byte_bpe, decontamination, line_dedup, similar_documen
 from workgauge.llm.tables import table
 from workgauge.session import work_dir
 
+log = logging.getLogger(__name__)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a model learned from ``labels`` gives a toxicity below one half."""
+    """Documents that a model learned from ``labels`` gives a toxicity below one half.
+
+    Where the labels do not show both toxic and harmless documents, nothing can
+    be told apart and all documents stay.
+    """
     model = toxicity.learn(docs, table(spark, tables_dir, "labels"))
+    if not model.both_kinds:
+        log.warning("no document is judged for toxicity: the labels do not show both kinds")
+        return docs
     return docs.filter(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 
@@ -26,9 +36,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Documents without the line runs that stand in an earlier document, too.
 
     ``n_chars`` follows the shorter text.  A document of which nothing is left
-    was a copy of earlier ones and goes.
+    was a copy of earlier ones and goes.  One that would lose more than two
+    thirds stays whole for the next stage, which compares whole documents.
     """
-    cut = line_dedup.drop_repeated_runs(docs, count_col="_lines_removed")
+    cut = line_dedup.drop_repeated_runs(docs, count_col="_lines_removed", min_words=line_dedup.MIN_WORDS, most_removed=2 / 3)
     left = cut.filter((F.col("_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         changed = F.when(F.col("_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
