@@ -60,3 +60,20 @@ def test_standard_headers_and_licence_files(spark):
     rows = [(i, f"{i}/LICENSE", t) for i, (_, t) in enumerate(texts)] + [(100 + i, f"{i}/src/main.c", "int x;") for i in range(len(texts))]
     got = {r.doc_id: r.license for r in file_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert [got[i] for i in range(len(texts))] == [got[100 + i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
+def test_similar_licences_are_told_apart(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that:\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce it.\n")
+    texts = [
+        ("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + "3. Neither the name of the holder may be used to endorse or promote products."),
+        (None, "Apache License, Version 1.1"), (None, "licensed under a Creative Commons Attribution 3.0 International License"),
+        (None, "This file is not licensed under the MIT License, whatever you heard."), ("ISC", "Licensed under the ISC License."),
+        ("MIT", "This is not free of bugs. Released under the MIT License."),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("EPL-2.0", "made available under the\nterms of the Eclipse Public License 2.0 which is available at"),
+    ]
+    files = spark.createDataFrame([(i, None, t) for i, (_, t) in enumerate(texts)], "doc_id long, path string, text string")
+    got = sorted((r.doc_id, r.license) for r in file_licenses(files).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(texts)]

@@ -10,6 +10,7 @@ them that holds a licence file.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -56,8 +57,19 @@ TEMPLATES = {
     "LGPL-2.1": gnu("Lesser ", "2.1", "February 1999"),
     "LGPL-3.0": gnu("Lesser ", "3", "29 June 2007"),
     "AGPL-3.0": gnu("Affero ", "3", "19 November 2007"),
+    "ISC": "Licensed under the ISC License\nPermission to use, copy, modify, and/or distribute this software for any purpose "
+           "with or without fee is hereby granted",
+    "Unlicense": "Released under the Unlicense\nThis is free and unencumbered software released into the public domain",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0\n"
+               "Licensed under the Eclipse Public License, version 2.0\nEclipse Public License v 2.0",
     "proprietary": "All rights reserved",
 }
+# The two BSD licences begin alike; only the longer one forbids endorsement.
+BSD_SECOND_CLAUSE = r"(?i)binary\s+form\s+must\s+reproduce"
+BSD_THIRD_CLAUSE = r"(?i)endorse\s+or\s+promote"
+# Words that turn a notice around when they stand right before it, or before a verb that begins it.
+NEGATIONS = ("not", "never", "cannot")
+NOTICE_VERBS = ("licensed", "released", "distributed", "published", "available")
 # A licence without versions may be named by its title alone, on a line of its own.
 MIT_TITLE = r"(?im)^[^\p{L}\n]*(?:the )?MIT licen[cs]e[^\p{L}\n]*$"
 # Reserved rights are the licence only of files that grant none.
@@ -74,12 +86,19 @@ class Model(NamedTuple):
     idf: np.ndarray
     rare: float  # weight of a word that no template has
     sizes: list[int]  # words of each template
+    versions: list[np.ndarray]  # words of each template that give the version, as numbers
 
 
 def wordings(templates: dict[str, str]) -> list[tuple[str, str]]:
     return [(name, x) for name, text in templates.items() for x in text.splitlines()]
 
 
+def hashes_of(texts: list[str]) -> list[np.ndarray]:
+    """Word hashes of each text."""
+    found = words.scan(pa.array(texts, pa.string()), fold_case=True, plain=True)
+    return np.split(found.hashes, found.first[1:-1])
+
+
 def template_terms(templates: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all template words and how often each wording has them."""
     found = words.scan(pa.array([x for _, x in wordings(templates)], pa.string()), fold_case=True, plain=True)
@@ -110,8 +129,10 @@ def learn(files: DataFrame, templates: dict[str, str] = TEMPLATES, text_col: str
         holding[r["term"]] = r["count"]
     idf = np.log((total + 1) / (holding + 1)) + 1
     weights = times * idf[:, None]
+    named = hashes_of([re.sub(r"\D+", " ", name) for name, _ in wordings(templates)])
+    versions = [np.intersect1d(*pair) for pair in zip(named, hashes_of([x for _, x in wordings(templates)]), strict=True)]
     return Model([name for name, _ in wordings(templates)], terms, weights / np.linalg.norm(weights, axis=0), idf, float(np.log(total + 1) + 1),
-                 times.sum(axis=0).astype(int).tolist())
+                 times.sum(axis=0).astype(int).tolist(), versions)
 
 
 def best_span(hashes: list[int], idf: list[float], weights: list[float]) -> float:
@@ -131,13 +152,15 @@ def best_span(hashes: list[int], idf: list[float], weights: list[float]) -> floa
 def notice(text: Column, model: Model, least: float = 0.75) -> Column:
     """``struct<license, score>`` of an SPDX tag, else of the span closest to a template; null below a cosine of ``least``.
 
-    A span has at most twice the words of the template.  Equal scores go to the
+    A span has at most twice the words of the template, and all numbers of the
+    licence's version.  One that follows a word such as "not" says nothing.  Equal scores go to the
     template listed first.  Null and empty texts have no notice.
     """
 
     @F.arrow_udf("struct<license: string, score: double>")
     def find(texts: pa.Array) -> pa.Array:
         out: list[dict | None] = []
+        negations, verbs = (np.concatenate(hashes_of(list(x))) for x in (NEGATIONS, NOTICE_VERBS))
         for _, piece in words.chunks(texts):
             found = words.scan(piece, fold_case=True, plain=True)
             place = np.minimum(np.searchsorted(model.terms, found.hashes), len(model.terms) - 1)
@@ -159,7 +182,12 @@ def notice(text: Column, model: Model, least: float = 0.75) -> Column:
                     score = best_span(found.hashes[span].tolist(), idf[span].tolist(),
                                       np.where(known[span], model.weights[place[span], k], 0).tolist())
                     mine = (model.names[k] != RESERVED, round(min(1.0, score), 12), -k)
-                    if score >= least and (best[texts_of[i]] is None or mine > best[texts_of[i]]):
+                    if score < least or (best[texts_of[i]] is not None and mine <= best[texts_of[i]]):
+                        continue
+                    before = found.hashes[max(span.start - 2, int(found.first[texts_of[i]])):span.start]
+                    if len(before) and before[-1] in verbs:
+                        before = before[:-1]
+                    if np.isin(model.versions[k], found.hashes[span]).all() and not (len(before) and before[-1] in negations):
                         best[texts_of[i]] = mine
             out += [x and {"license": model.names[-x[2]], "score": x[1]} for x in best]
         return pa.array(out, pa.struct([("license", pa.string()), ("score", pa.float64())]))
@@ -168,7 +196,9 @@ def notice(text: Column, model: Model, least: float = 0.75) -> Column:
     tag = F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), F.regexp_extract(text, SPDX_TAG, 1))
     sure = lambda name: F.struct(name.alias("license"), F.lit(1.0).alias("score"))
     found = find(text)
-    granted = F.when(found["license"] != RESERVED, found)
+    two_clauses = (found["license"] == "BSD-3-Clause") & text.rlike(BSD_SECOND_CLAUSE) & ~text.rlike(BSD_THIRD_CLAUSE)
+    named = F.when(two_clauses, F.struct(F.lit("BSD-2-Clause").alias("license"), found["score"].alias("score"))).otherwise(found)
+    granted = F.when(found["license"] != RESERVED, named)
     return F.when(tag != "", sure(tag)).otherwise(
         F.coalesce(granted, F.when(text.rlike(MIT_TITLE), sure(F.lit("MIT"))), found))
 
