@@ -67,9 +67,9 @@ TEMPLATES = {
 # The two BSD licences begin alike; only the longer one forbids endorsement.
 BSD_SECOND_CLAUSE = r"(?i)binary\s+form\s+must\s+reproduce"
 BSD_THIRD_CLAUSE = r"(?i)endorse\s+or\s+promote"
-# Words that turn a notice around when they stand right before it, or before a verb that begins it.
+# Words that turn a notice around when they stand before it, with only words in between that lead to a licence's name.
 NEGATIONS = ("not", "never", "cannot")
-NOTICE_VERBS = ("licensed", "released", "distributed", "published", "available")
+LEADING = ("licensed", "released", "distributed", "published", "available", "under", "the", "terms", "of", "a")
 # A licence without versions may be named by its title alone, on a line of its own.
 MIT_TITLE = r"(?im)^[^\p{L}\n]*(?:the )?MIT licen[cs]e[^\p{L}\n]*$"
 # Reserved rights are the licence only of files that grant none.
@@ -160,7 +160,7 @@ def notice(text: Column, model: Model, least: float = 0.75) -> Column:
     @F.arrow_udf("struct<license: string, score: double>")
     def find(texts: pa.Array) -> pa.Array:
         out: list[dict | None] = []
-        negations, verbs = (np.concatenate(hashes_of(list(x))) for x in (NEGATIONS, NOTICE_VERBS))
+        negations, leading = (set(np.concatenate(hashes_of(list(x))).tolist()) for x in (NEGATIONS, LEADING))
         for _, piece in words.chunks(texts):
             found = words.scan(piece, fold_case=True, plain=True)
             place = np.minimum(np.searchsorted(model.terms, found.hashes), len(model.terms) - 1)
@@ -184,10 +184,9 @@ def notice(text: Column, model: Model, least: float = 0.75) -> Column:
                     mine = (model.names[k] != RESERVED, round(min(1.0, score), 12), -k)
                     if score < least or (best[texts_of[i]] is not None and mine <= best[texts_of[i]]):
                         continue
-                    before = found.hashes[max(span.start - 2, int(found.first[texts_of[i]])):span.start]
-                    if len(before) and before[-1] in verbs:
-                        before = before[:-1]
-                    if np.isin(model.versions[k], found.hashes[span]).all() and not (len(before) and before[-1] in negations):
+                    before = found.hashes[max(span.start - len(LEADING), int(found.first[texts_of[i]])):span.start].tolist()
+                    told = next((x for x in reversed(before) if x not in leading), None)
+                    if told not in negations and np.isin(model.versions[k], found.hashes[span]).all():
                         best[texts_of[i]] = mine
             out += [x and {"license": model.names[-x[2]], "score": x[1]} for x in best]
         return pa.array(out, pa.struct([("license", pa.string()), ("score", pa.float64())]))
