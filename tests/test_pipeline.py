@@ -46,7 +46,10 @@ def test_valuation_rows(final_run):
     val = final_run.valuation
     assert val.filter(F.col("sector").isin("U", "TOTAL")).count() == 0
     assert val.groupBy("year", "sector").count().filter(F.col("count") > 1).count() == 0
-    assert val.filter(F.col("inv_low_tot") > F.col("total_investment_sector") * 2).count() >= 0
+    for r in val.filter("comp_emp is not null").collect():
+        assert r.total_investment_sector == pytest.approx(r.alpha_sector * r.comp_emp * r.total_data_share / 100)
+        assert r.inv_low_tot == pytest.approx(1.58 * r.comp_emp * r.total_data_share / 100)
+        assert r.inv_entry + r.inv_db + r.inv_ana <= r.total_investment_sector * (1 + 1e-9)
 
 
 def test_every_preset_runs_on_odd_tables(spark, data_root):
@@ -54,4 +57,6 @@ def test_every_preset_runs_on_odd_tables(spark, data_root):
     for name in ("final", "census", "threshold", "dictionary_v1", "dictionary_v2", "features"):
         run = Run(spark, odd, name, min_count=1)
         rows = run.valuation.collect()
-        assert isinstance(rows, list)
+        keys = [(r.year, r.sector) for r in rows]
+        assert rows and len(set(keys)) == len(keys)
+        assert all(0 <= r.total_data_share <= 100 for r in rows)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from workgauge.functions.codes import plain_number
 from workgauge.operators import sectors as S
 from workgauge.plans.tables import Tables
 
@@ -52,3 +53,13 @@ def test_rule_sections_and_folding(spark):
     vals = spark.createDataFrame([("M",), ("n",), (" c ",), ("B-E",), ("TOTAL",), ("J",)], "value string")
     folded = {r.value: r.sector for r in S.group_sections(vals).collect()}
     assert folded == {"M": "M-N", "n": "M-N", " c ": "B-E", "B-E": "B-E", "TOTAL": "TOTAL", "J": "J"}
+
+
+def test_numbers_and_blank_led_codes(spark):
+    texts = ["12", " -3.5 ", "12\n", "1,200", "", None, "+7", "1e3"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.n for r in rows.select("i", plain_number(F.col("t")).alias("n")).orderBy("i").collect()]
+    assert got == [12.0, -3.5, None, None, None, None, 7.0, None]
+    features = spark.createDataFrame([(2021, "    2134", 2), (2021, "2134", 0)], "year int, soc_2020 string, n_chunks_data int")
+    rows = S.reaggregate_shares(S.sector_summary_rule(features)).collect()
+    assert [(r.sector, r.total_jobs, r.total_data_share) for r in rows] == [("M-N", 2, 50.0)]

@@ -1,5 +1,6 @@
 """Yearly changes and thresholds on hand-made tables."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -80,3 +81,17 @@ def test_laws_on_tables(spark, data_root, folder):
     assert all(a >= b for low, high in zip(hits, hits[1:]) for a, b in zip(low, high))
     series = Q.data_investment_series(spark, tables).collect()
     assert series and all(r.pay_effect + r.intensity_effect == pytest.approx(r.change) for r in series if r.change is not None)
+
+
+def test_revisions_count_first_arrivals(spark):
+    at = lambda text: dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    # Made-up postings: an advert known from the start, a repost, one late by a month and one that arrives too early.
+    rows = [(2021, 1, "a", "2134", at("2021-01-31 23:59:59")), (2021, 1, "a", "2134", at("2021-04-01 00:00:00")),
+            (2021, 1, "b", "2134", at("2021-02-01 00:00:00")), (2021, 1, "c", "9000", at("2020-12-05 00:00:00")),
+            (2021, 1, "d", "9000", at("2022-01-05 00:00:00")), (2021, 2, "a", "2134", at("2021-02-03 00:00:00")), (2021, 1, "e", "n/a", at("2021-01-03 00:00:00"))]
+    packed = spark.createDataFrame(rows + rows[:2], "year int, month int, job_id string, soc_2020 string, collected_at timestamp")
+    universe = spark.createDataFrame([(2021, "a", "2134", 1), (2021, "b", "2134", 0), (2021, "c", "9000", 0), (2021, "d", "9000", 1)],
+                                     "year int, job_id string, soc_2020 string, any_data_intensive int")
+    got = sorted(tuple(r) for r in TR.arrival_revisions(packed, universe).collect())
+    assert got == [(2021, 1, 0, 2, 1, 50.0, 50.0), (2021, 1, 1, 3, 1, pytest.approx(100 / 3), 75.0), (2021, 1, 12, 4, 2, 50.0, 100.0),
+                   (2021, 2, 0, 1, 1, 100.0, 100.0)]

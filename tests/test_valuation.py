@@ -59,3 +59,26 @@ def test_sensitivity_ordering(spark):
     rows = _row(spark).unionByName(_row(spark, sector="K", shares=(0.5, 0.1, 0.2, 3.0)))
     sens = {r.alpha_scenario: r.total_data_investment for r in V.capitalisation_sensitivity(rows).collect()}
     assert sens["Low"] <= sens["Central"] <= sens["High"]
+
+
+def test_totals_bounds_and_sensitivity_rows(spark):
+    rows = _row(spark).unionByName(_row(spark, comp=500.0, gva=1000.0, sector="K", shares=(0.0, 1.0, 0.0, 4.0)))
+    total = V.economy_totals(V.value_total(V.attach_alpha(rows))).collect()
+    sector, low = 2.97 * 1000 * 0.1 + 3.91 * 500 * 0.04, 1.58 * (1000 * 0.1 + 500 * 0.04)
+    assert len(total) == 1 and total[0].econ_gva == 3000
+    assert total[0].econ_investment_sector == pytest.approx(sector) and total[0].econ_investment_low == pytest.approx(low)
+    assert total[0].econ_share_gva_sector == pytest.approx(sector / 30) and total[0].econ_share_gva_low == pytest.approx(low / 30)
+    bounds = sorted(tuple(r) for r in V.alpha_bounds(rows).collect())
+    assert bounds == [("J", "economy_average", 3.62), ("J", "lower", 1.58), ("J", "upper", 2.97),
+                      ("K", "economy_average", 3.62), ("K", "lower", 1.58), ("K", "upper", 3.91)]
+    got = {r.sector: r for r in V.markup_sensitivity(rows).collect()}
+    assert set(got) == {"J", "K", "ALL"} and got["ALL"].gva == 3000
+    assert (got["J"].inv_low, got["J"].inv_central, got["J"].inv_sector) == pytest.approx((150.0, 362.0, 297.0))
+    assert got["K"].share_low == pytest.approx(1.5 * 20 / 10) and got["ALL"].inv_sector == pytest.approx(sector)
+
+
+def test_sectors_lost_on_either_side(spark):
+    sectors = spark.createDataFrame([(2021, "J", 5.0), (2022, "U", 2.0), (2023, "U", 1.5)], "year int, sector string, total_jobs double")
+    accounts = spark.createDataFrame([("J",), ("TOTAL",)], "sector string")
+    got = sorted(tuple(r) for r in V.unmatched_sectors(sectors, accounts).collect())
+    assert got == [("accounts_only", "TOTAL", None), ("allocation_only", "U", 3.5)]

@@ -67,3 +67,25 @@ def intensity_change_drivers(occupations: DataFrame, anchors=REVISED_ANCHORS) ->
     return pairs.select(
         "year", "soc4", C.in_group(F.col("soc4"), [c for g in CATEGORIES for c in anchors[g]]).alias("anchor"),
         ((w + w0) / 2 * (s - s0)).alias("within_effect"), ((w - w0) * (s + s0) / 2).alias("mix_effect"))
+
+
+def arrival_revisions(packed: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per advert month and delay in months: what was known by then of its adverts and their data intensity.
+
+    An advert arrives with the first of its postings.  ``completeness`` tells
+    how much of the month's final count had arrived, so readers see when a
+    figure can be published.  ``universe`` holds the flags of every counted advert.
+    """
+    adverts = packed.groupBy("year", "month", "job_id", "soc_2020").agg(F.min("collected_at").alias("arrived"))
+    flagged = adverts.join(universe.select("year", "job_id", "soc_2020", "any_data_intensive"), ["year", "job_id", "soc_2020"])
+    # Days since 1970 in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived") / 86400).cast("int"))
+    months = (F.year(day) - F.col("year")) * 12 + F.month(day) - F.col("month")
+    by_delay = flagged.groupBy("year", "month", F.greatest(months, F.lit(0)).alias("delay")).agg(
+        F.count("*").alias("_n"), F.sum("any_data_intensive").alias("_hits"))
+    month = Window.partitionBy("year", "month")
+    so_far = month.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = by_delay.select("year", "month", "delay", F.sum("_n").over(so_far).alias("adverts"),
+                            F.sum("_hits").over(so_far).alias("intensive"), F.sum("_n").over(month).alias("_all"))
+    return known.select("year", "month", "delay", "adverts", "intensive", (100.0 * F.col("intensive") / F.col("adverts")).alias("intensive_share"),
+                        (100.0 * F.col("adverts") / F.col("_all")).alias("completeness"))

@@ -282,6 +282,12 @@ def repost_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.repost_effect(run.packed, run.polished)
 
 
+def arrival_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's adverts and data intensity are revised as late adverts arrive."""
+    run = _sensitive(spark, tables_dir)
+    return TR.arrival_revisions(run.packed, run.flagged)
+
+
 def publish_versioned_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the final occupation summary as a new version; return the latest version."""
     run = _final(spark, tables_dir)
