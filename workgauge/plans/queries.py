@@ -21,6 +21,7 @@ from ..operators import phrases as P
 from ..operators import reports as R
 from ..operators import reposts as RP
 from ..operators import sampling as SM
+from ..operators import screening as SC
 from ..operators import sectors as S
 from ..operators import trends as TR
 from ..operators import uncertainty as U
@@ -73,6 +74,17 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.conform_schema(Tables(spark, tables_dir).raw_adverts())
 
 
+def screen_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the usable rows of the feed and those set aside with their faults; report both per collection run."""
+    tables = Tables(spark, tables_dir)
+    ws = Workspace(spark, tables)
+    screened = SC.screen_adverts(tables.raw_adverts())
+    storage.publish_version(screened.filter(F.size("faults") == 0), ws.path("feed", "accepted"))
+    storage.publish_version(screened.filter(F.size("faults") > 0), ws.path("feed", "set_aside"))
+    parts = [storage.read_latest(spark, ws.path("feed", name)).select("run_id", "faults") for name in ("accepted", "set_aside")]
+    return SC.screening_report(parts[0].union(parts[1]))
+
+
 KEYWORD_CODES = ("2133", "2134", "2135", "2136", "2421", "2424")
 # Sentence appended to adverts of data occupations when planting a signal (leading space kept).
 KEYWORD_TEXT = (" Keywords: data analytics, python programming, sql database management, "
@@ -585,6 +597,24 @@ SELECT CAST(trim(year) AS INTEGER) AS year, upper(trim(SIC_Code)) AS sector,
 FROM supply_use WHERE trim(year) = '2023'
 """
 
+FEED_SCREENING_SQL = """
+WITH found AS (
+  SELECT run_id, row_number() OVER (PARTITION BY posting_id) > 1 AS repeated,
+         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END AS day,
+         coalesce(regexp_matches(soc_2020, '[0-9]{4}'), false) AS coded, coalesce(length(full_text), 0) = 0 AS no_text
+  FROM adverts
+), faults AS (
+  SELECT run_id, repeated, day IS NULL AS bad_date, coalesce(year(day) NOT BETWEEN 2020 AND 2025, false) AS other_year,
+         NOT coded AS no_code, no_text
+  FROM found
+)
+SELECT run_id, count(*) AS delivered,
+       count(*) FILTER (NOT (repeated OR bad_date OR other_year OR no_code OR no_text)) AS accepted,
+       count(*) FILTER (repeated) AS repeated, count(*) FILTER (bad_date) AS bad_date, count(*) FILTER (other_year) AS other_year,
+       count(*) FILTER (no_code) AS no_code, count(*) FILTER (no_text) AS no_text
+FROM faults GROUP BY run_id
+"""
+
 SECTION_RULE_SQL = """
 SELECT soc_2020, CASE substr(trim(soc_2020), 1, 1)
     WHEN '1' THEN 'M' WHEN '2' THEN 'M' WHEN '3' THEN 'J' WHEN '4' THEN 'N' WHEN '5' THEN 'F'
