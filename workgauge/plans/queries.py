@@ -23,6 +23,7 @@ from ..operators import reposts as RP
 from ..operators import sampling as SM
 from ..operators import screening as SC
 from ..operators import sectors as S
+from ..operators import stock as ST
 from ..operators import trends as TR
 from ..operators import uncertainty as U
 from ..operators import valuation as V
@@ -346,6 +347,13 @@ def missing_occupation_adverts(spark: SparkSession, tables_dir: str) -> DataFram
     return S.missing_occupation_adverts(_final(spark, tables_dir).attached)
 
 
+def open_vacancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily stock of open and of data-intensive adverts per sector."""
+    run = _sensitive(spark, tables_dir)
+    adverts = run.tables.adverts(run.preset.years, extra_columns=["imputed_expiration_date"])
+    return ST.open_vacancies(adverts, run.flagged, run.weights)
+
+
 def validate_sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.validate_sector_summary(S.allocate_to_sectors(_final(spark, tables_dir).attached, keep_null_sector=True))
 
