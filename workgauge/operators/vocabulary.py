@@ -104,10 +104,10 @@ def term_statistics(packed: DataFrame, min_sim: float = 0.35, anchors=REVISED_AN
     """All per-phrase statistics of V: counts, shares and lift."""
     valid = valid_occurrences(packed, min_sim, anchors)
     uni = universe_counts(valid).select(F.struct("*").alias("u")).scalar()
-    return _with_lift(_term_counts(valid), lambda name: uni[name])
+    return with_lift(_term_counts(valid), lambda name: uni[name])
 
 
-def _with_lift(counts: DataFrame, universe, *keys: str) -> DataFrame:
+def with_lift(counts: DataFrame, universe, *keys: str) -> DataFrame:
     """Shares and lift of counted phrases; ``universe`` gives the column of a universe count."""
     n_all = _nonzero(universe("valid_universe"))
     cols = [
@@ -187,7 +187,7 @@ def yearly_term_statistics(packed: DataFrame, min_sim: float = 0.35, anchors=REV
     counts = uses.groupBy("year", "phrase").agg(
         F.count("*").alias("global_count"), (F.sum("_sim") / F.sum("_occ")).alias("avg_sim"), *members(GROUP_COUNT))
     counted = counts.join(F.broadcast(universe), F.col("year").eqNullSafe(F.col("_year")))  # one row per year
-    return _with_lift(counted, F.col, "year")
+    return with_lift(counted, F.col, "year")
 
 
 def vocabulary_stability(packed: DataFrame, min_sim: float = 0.35, min_lift: float = 10.0, min_count: int = 5,

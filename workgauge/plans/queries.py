@@ -16,6 +16,7 @@ from ..config import (
     REVISED_ANCHORS,
 )
 from ..functions import codes as C
+from ..operators import anchors as AN
 from ..operators import classify as K
 from ..operators import phrases as P
 from ..operators import reports as R
@@ -28,6 +29,9 @@ from ..operators import trends as TR
 from ..operators import uncertainty as U
 from ..operators import valuation as V
 from ..operators import vocabulary as W
+from ..operators.similar_occupations import similar_occupations as most_similar_occupations
+from ..operators.vacancies import link_vacancies as link_postings
+from ..session import materialize
 from ..sources import adverts as A
 from ..sources import storage
 from .pipeline import Run, Workspace, extract_phrases_by_year
@@ -105,6 +109,18 @@ def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).accounts()
 
 
+# --- adverts, vacancies and occupations ---------------------------------------
+
+def link_vacancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vacancy behind every posting of the feed, whatever its date or code."""
+    return link_postings(Tables(spark, tables_dir).raw_adverts())
+
+
+def similar_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten occupations whose adverts use the most similar phrases, for each occupation."""
+    return most_similar_occupations(Tables(spark, tables_dir).adverts())
+
+
 # --- text ---------------------------------------------------------------------
 
 def extract_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,6 +502,15 @@ def investment_uncertainty(spark: SparkSession, tables_dir: str, resamples: int
     return U.investment_uncertainty(run.valuation, run.occupations, run.weights, run.accounts, resamples, seed)
 
 
+def anchor_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Investment with the vocabulary learned without each anchor occupation in turn."""
+    run = _sensitive(spark, tables_dir)
+    p = run.preset
+    vocabularies = materialize(AN.vocabularies_without_each(run.packed, run.vectors, p.min_sim, p.min_lift, p.min_count, p.min_gold, p.anchors))
+    occupations = AN.occupations_by_vocabulary(run.packed, vocabularies, p.min_sim, p.intensive_at, p.anchors)
+    return AN.anchor_sensitivity(vocabularies, occupations, run.weights, run.accounts, p.anchors)
+
+
 def data_investment_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Investment valued with each year's own accounts, and what changed it.
 
