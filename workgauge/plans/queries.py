@@ -16,6 +16,7 @@ from ..config import (
     REVISED_ANCHORS,
 )
 from ..functions import codes as C
+from ..functions import text as T
 from ..operators import anchors as AN
 from ..operators import classify as K
 from ..operators import phrases as P
@@ -29,8 +30,10 @@ from ..operators import trends as TR
 from ..operators import uncertainty as U
 from ..operators import valuation as V
 from ..operators import vocabulary as W
+from ..operators.missing_codes import code_missing_occupations as likeliest_occupations
 from ..operators.similar_occupations import similar_occupations as most_similar_occupations
 from ..operators.vacancies import link_vacancies as link_postings
+from ..operators.word_vectors import learn_word_vectors as learn_vectors
 from ..session import materialize
 from ..sources import adverts as A
 from ..sources import storage
@@ -121,8 +124,29 @@ def similar_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return most_similar_occupations(Tables(spark, tables_dir).adverts())
 
 
+def code_missing_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest code for every posting without one that the census knows.
+
+    Coded postings whose job id ends in 7 are coded again, unseen, to tell how
+    far the codes can be trusted.
+    """
+    tables = Tables(spark, tables_dir)
+    code = F.regexp_extract(F.regexp_replace("description", "^" + T.WHITE_SPACE + "+", ""), "^([0-9]{4})", 1)
+    usable = tables.census().select(F.when(code != "", code).alias("soc4"))
+    return likeliest_occupations(tables.raw_adverts(), usable, F.col("job_id").endswith("7"))
+
+
 # --- text ---------------------------------------------------------------------
 
+def learn_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn vectors for the adverts' own words and publish them in the form of the supplied ones."""
+    tables = Tables(spark, tables_dir)
+    path = Workspace(spark, tables).path("learned_word_vectors")
+    learned = materialize(learn_vectors(tables.adverts()))
+    storage.publish_version(learned.select("word", "vector"), path)
+    return learned.select("word", "adverts").join(storage.read_latest(spark, path), "word")
+
+
 def extract_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_phrases(Tables(spark, tables_dir).adverts())
 
