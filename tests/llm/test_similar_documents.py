@@ -3,6 +3,7 @@
 import random
 import re
 
+from workgauge.llm import similar_documents as module
 from workgauge.llm.similar_documents import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,6 +52,28 @@ def test_matches_all_pairs_in_one_or_many_blocks(spark):
         assert sorted(map(tuple, got)) == sorted(by_hand(rows, 4, 85))
 
 
+def test_pages_of_one_template_meet_in_small_tasks(spark, monkeypatch):
+    rng, tasks = random.Random(4), []
+
+    def noted(*args):
+        found = meetings(*args)
+        tasks.extend(r["count"] for r in found.groupBy("group", "block").count().collect())
+        return found
+
+    meetings = module.meetings
+    monkeypatch.setattr(module, "meetings", noted)
+    template = [f"w{i}" for i in range(80)]
+    pages = []
+    for i in range(240):  # each page fills in some places of the template, with one of a few values
+        page = list(template)
+        for at in rng.sample(range(80), rng.choice([1, 4, 6])):
+            page[at] = f"value{rng.randrange(4)}"
+        pages.append((i, " ".join(page)))
+    got = similar_documents(spark.createDataFrame(pages, "doc_id long, text string"), block_docs=20).collect()
+    assert sorted(map(tuple, got)) == sorted(by_hand(pages, 4, 85))
+    assert tasks and max(tasks) <= 3 * 20
+
+
 def test_rows_without_ids_repeated_rows_and_empty_table(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (None, "x y"), (3, "long " * 50_000)], "doc_id long, text string")

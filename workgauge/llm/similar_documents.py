@@ -204,8 +204,9 @@ def link_sets(sets: DataFrame, percent: int, block_docs: int) -> DataFrame:
 
     A group of more than ``block_docs`` sets is cut into blocks.  After each
     block is searched, one member of its largest cluster meets those of the
-    other blocks.  What is still apart from the group's main cluster visits
-    every block, so each link has both its ends in some block.
+    other blocks.  What is still apart from the group's main cluster then meets
+    the sets of every block that share one of its rare shingles, so each link
+    has both its ends in some task.
     """
     rare = materialize(rare_shingles(sets, percent))
     leads = rare.groupBy("shingle").agg(F.min("key").alias("b"), F.count("*").alias("n")).filter("n > 1")
@@ -229,11 +230,28 @@ def link_sets(sets: DataFrame, percent: int, block_docs: int) -> DataFrame:
     clusters = named(edges)
     main = (clusters.groupBy("group", "component").agg(F.count("*").alias("n"))
             .groupBy("group").agg(F.max(F.struct("n", "component")).alias("top")))
-    apart = materialize(clusters.join(main, "group").filter(F.col("component") != F.col("top.component"))
-                        .select("group", "blocks", "key"))
-    visits = apart.select("group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "key")
-    together = large.select("group", "block", "key").union(visits).distinct().join(sets.select("key", "shingles"), "key")
-    return edges.union(search(together))
+    apart = clusters.join(main, "group").filter(F.col("component") != F.col("top.component")).select("key")
+    return edges.union(search(meetings(apart, large.select("group", "block", "key"), rare, block_docs)
+                              .join(sets.select("key", "shingles"), "key")))
+
+
+def meetings(apart: DataFrame, placed: DataFrame, rare: DataFrame, block_docs: int) -> DataFrame:
+    """``group, block, key``: tasks in which each set of ``apart`` meets all sets it may be linked with.
+
+    A set visits only blocks where one of its rare shingles is held, and meets
+    only their holders.  Visitors of a block are dealt over several tasks when there are
+    many, so no task holds more than about twice ``block_docs`` sets.
+    """
+    held = materialize(placed.join(rare, "key"))
+    asked = materialize(apart.join(rare, "key"))
+    visits = materialize(asked.join(held.select("group", "block", "shingle").distinct(), "shingle")
+                         .select("group", "block", "key").distinct())
+    hosts = held.join(asked.select("shingle").distinct(), "shingle", "left_semi").select("group", "block", "key").distinct()
+    turns = visits.groupBy("group", "block").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("turns"))
+    visits = visits.join(turns, ["group", "block"]).withColumn("turn", F.pmod(F.xxhash64("key"), "turns").cast("int"))
+    hosts = hosts.join(turns, ["group", "block"]).withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+    task = F.struct("block", "turn").alias("block")
+    return visits.select("group", task, "key").union(hosts.select("group", task, "key")).distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
