@@ -45,3 +45,12 @@ def test_one_text_and_none(spark):
 def test_vectors_of_the_tables(spark, sf001):
     rows = Q.learn_word_vectors(spark, sf001).collect()
     assert len(rows) > 100 and all(r.adverts >= 5 and len(r.vector) == 32 and np.isfinite(r.vector).all() and np.any(r.vector) for r in rows)
+
+
+def test_no_vector_is_sent_per_use_of_a_word(spark, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("a vocabulary that fits every task needs no join with its uses")
+    monkeypatch.setattr(W, "summed", refuse)
+    monkeypatch.setattr(W, "MAX_USES", 4)  # sums go on across pieces
+    rows = W.learn_word_vectors(adverts(spark, TEXTS), size=4, min_adverts=2).collect()
+    assert {r.word: r.adverts for r in rows}["team"] == 4
