@@ -145,3 +145,12 @@ def test_reduced_features_match_plain_python(spark):
         assert (row.top_chunks, row.top_sims) == ([p for _, p in ok[:10]], [-x for x, _ in ok[:10]])
     plan = P.reduce_job_features(packed, 0.45)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_phrases_are_scored_piece_by_piece(spark, monkeypatch):
+    # Made-up phrases and vectors.
+    vectors = spark.createDataFrame([("data", [1.0, 0.0]), ("sql", [3.0, 4.0]), ("team", [0.0, 1.0])], "word string, vector array<double>")
+    texts = spark.createDataFrame([(p,) for p in ("data", "sql", "team", "data sql", "none", "sql team", "data team")], "phrase string")
+    whole = sorted(P.score_phrases(texts.coalesce(1), vectors).collect())
+    monkeypatch.setattr(P, "MAX_PHRASES", 2)
+    assert sorted(P.score_phrases(texts.coalesce(1), vectors).collect()) == whole and len(whole) == 6

@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from workgauge.plans.pipeline import Workspace, extract_phrases_by_year, packed_dataset, store_phrase_rows
+from workgauge.plans.tables import Tables
 from workgauge.sources import storage
 
 
@@ -21,3 +23,16 @@ def test_yearly_dataset_resume(spark, scratch):
     ds.write_years(df, [2020, 2021])
     rows = sorted((r.year, r.month, r.x) for r in ds.read([2020, 2021]).collect())
     assert rows == [(2020, 1, "a"), (2020, 2, "b"), (2021, 3, "c")]
+
+
+def test_adverts_are_gathered_by_month_before_their_phrases_are_cut(spark, sf001, scratch, monkeypatch):
+    columns, plain = [], storage.YearlyDataset.gathered
+    monkeypatch.setattr(storage.YearlyDataset, "gathered", lambda self, df: columns.append(df.columns) or plain(self, df))
+    tables = Tables(spark, sf001)
+    workspace = Workspace(spark, tables, scratch)
+    packed = extract_phrases_by_year(spark, tables, workspace, [2023, 2024], years_per_job=2)
+    store_phrase_rows(spark, workspace, packed, [2023, 2024])
+    assert len(columns) == 1 and "full_text" in columns[0] and "phrases" not in columns[0]
+    rows = spark.read.parquet(packed_dataset(spark, workspace).base + "_rows_by_day/data")
+    assert packed.count() == tables.adverts([2023, 2024]).count()
+    assert rows.count() == packed.selectExpr("sum(size(phrases))").first()[0] > 0
