@@ -44,3 +44,13 @@ def test_stream_matches_batch_after_restart(spark, scratch):
     assert streamed == sorted(batch.collect())
     years = {(r.year, r.soc4): r.total_jobs for r in streamed}
     assert years[(2023, "2134")] == 1 and years[(2024, "2134")] == 2
+
+
+def test_a_batch_writes_its_summary_as_one_file(spark, scratch):
+    vectors = spark.createDataFrame(VECTORS, "word string, vector array<double>")
+    vocab = spark.createDataFrame([("sql",)], "phrase string")
+    rows = [_row(i, "2024-03-01", str(2000 + i), "sql", 0) for i in range(40)]
+    spark.createDataFrame(rows, ADVERT_SOURCE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/arrivals")
+    start_occupation_summary_stream(spark, f"{scratch}/arrivals", vocab, vectors, f"{scratch}/stream").awaitTermination()
+    summary = latest_summary(spark, f"{scratch}/stream")
+    assert summary.count() == 40 and len(summary.inputFiles()) == 1

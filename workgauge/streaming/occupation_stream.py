@@ -12,12 +12,8 @@ counts twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import ADVERT_YEARS, REVISED_ANCHORS
 from ..functions import codes as C
@@ -28,8 +24,6 @@ from ..session import broadcast_if_small, materialize
 from ..sources import storage
 from ..sources.adverts import ADVERT_SOURCE_SCHEMA, advert_universe
 
-CHANGE_SCHEMA = "year int, job_id string, soc_2020 string, terms_before int, terms_now int"
-
 
 def matched_terms(adverts: DataFrame, terms: DataFrame) -> DataFrame:
     """(year, job_id, soc_2020, phrase): each vocabulary term of an advert, and one row without a term."""
@@ -40,17 +34,18 @@ def matched_terms(adverts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def advert_changes(matched: DataFrame) -> DataFrame:
-    """Terms of every advert in a batch before and after it; ``terms_before`` is null for a new advert."""
-    def update(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = list(state.get[0]) if state.exists else None
-        now = set(before or []).union(*[part["phrase"].dropna() for part in rows])
-        state.update((sorted(now),))
-        yield pd.DataFrame({"year": [key[0]], "job_id": [key[1]], "soc_2020": [key[2]],
-                            "terms_before": pd.array([None if before is None else len(before)], "Int32"),
-                            "terms_now": [len(now)]})
+    """Terms of every advert in a batch before and after it; ``terms_before`` is null for a new advert.
 
-    return matched.groupBy(*K.TRIPLE).applyInPandasWithState(
-        update, CHANGE_SCHEMA, "terms array<string>", "update", GroupStateTimeout.NoTimeout)
+    The state keeps each term with the time of the batches that brought it.  A
+    batch has one time, also when it is replayed, which tells its own terms
+    from earlier ones.
+    """
+    timed = matched.withColumn("at", F.current_timestamp())
+    seen = timed.groupBy(*K.TRIPLE).agg(F.collect_set(F.struct("phrase", "at")).alias("now"))
+    seen = seen.withColumn("at", F.current_timestamp()).withColumn("before", F.filter("now", lambda t: t["at"] != F.col("at")))
+    terms = lambda met: F.size(F.array_distinct(F.array_compact(F.transform(met, lambda t: t["phrase"]))))
+    return seen.select(*K.TRIPLE, F.when(F.size("before") > 0, terms("before")).alias("terms_before"),
+                       terms("now").alias("terms_now"))
 
 
 def summary_changes(changes: DataFrame, threshold: int, anchors, soc_mode: str) -> DataFrame:
@@ -99,7 +94,9 @@ def start_occupation_summary_stream(
         if before is not None:
             counts = counts.unionByName(spark.read.parquet(before).select(*counts.columns))
         totals = counts.groupBy("year", "soc4").agg(*[F.sum(c).cast("long").alias(c) for c in ("total_jobs", *K.JOBS)])
-        storage.publish_version(K.with_shares(totals, ["year", "soc4"]), f"{base}/summary", {"batch": batch_id})
+        # A row per year and occupation: one file holds them, whatever the number of state partitions.
+        summary = K.with_shares(totals, ["year", "soc4"]).coalesce(1)
+        storage.publish_version(summary, f"{base}/summary", {"batch": batch_id})
 
     writer = (advert_changes(matched_terms(adverts, terms)).writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", f"{base}/checkpoint"))
