@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from workgauge.operators import missing_codes as M
 from workgauge.operators.missing_codes import code_missing_occupations
 from workgauge.plans import queries as Q
 
@@ -34,6 +35,20 @@ def test_nothing_to_learn_from(spark):
     assert coded(spark, []) == {}
 
 
+def test_runs_are_found_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(M, "TEXTS_AT_A_TIME", 2)
+    rows = spark.createDataFrame([(i, t, x) for i, (t, x) in enumerate([
+        ("Night nurse, night nurse on call", "a nurse on call"), ("Été 2 on", None), ("on", "call night nurse\non call on"), (None, ""), ("", "été 3")])],
+        "id int, job_title string, full_text string")
+    known = M.word_runs(rows, "job_title").distinct()
+    named = M.evidence(rows, known, None, "id")
+    numbered = M.evidence(rows, known, M.run_finder(known), "id")
+    per_run = lambda df: sorted(tuple(sorted(r[1])) for r in df.groupBy("run").agg(F.collect_list(F.struct("id", "field"))).collect())
+    assert per_run(numbered) == per_run(named)
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert M.run_finder(known, max_runs=3) is None
+
+
 def test_held_out_postings(spark, sf01):
     held = [r for r in Q.code_missing_occupations(spark, sf01).collect() if r.known_soc4]
     right = sum(r.soc4 == r.known_soc4 for r in held) / len(held)
