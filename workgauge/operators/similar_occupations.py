@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes as C
 from ..functions import text as T
-from ..session import materialize, spread_rows
+from ..session import spread_rows, stored
 
 # Weights that a task holds at a time as a dense phrases x occupations table.
 MAX_CELLS = 4_000_000
@@ -20,7 +20,7 @@ ROWS_AT_A_TIME = 500
 
 
 def phrase_weights(adverts: DataFrame) -> DataFrame:
-    """``soc4, phrase, weight``: how typical a phrase is of an occupation's adverts.
+    """``weights``: for each phrase, how typical it is of the adverts of every occupation that uses it, as array<struct<code, weight>>.
 
     The weight is the share of the occupation's job ids that use the phrase,
     times the logarithm of all occupations over those that use it.  Phrases
@@ -30,14 +30,14 @@ def phrase_weights(adverts: DataFrame) -> DataFrame:
         C.soc4_regex(F.col("soc_2020")).alias("soc4"), "job_id", F.array_distinct(T.phrases(F.col("full_text"))).alias("phrases"))
     # No phrase is empty, so an empty one can stand for the advert itself.
     found = found.filter("soc4 is not null and size(phrases) > 0").select(
-        "soc4", "job_id", F.explode(F.array_append("phrases", F.lit(""))).alias("phrase"))
-    uses = materialize(found.distinct().groupBy("soc4", "phrase").agg(F.count("*").alias("n")))
-    jobs = uses.filter("phrase = ''").select("soc4", F.col("n").alias("jobs"))  # at most 10,000 four-digit codes
+        F.col("soc4").cast("int").alias("code"), "job_id", F.explode(F.array_append("phrases", F.lit(""))).alias("phrase"))
+    uses = stored(found.distinct().groupBy("code", "phrase").agg(F.count("*").alias("n")))
+    jobs = uses.filter("phrase = ''").select("code", F.col("n").alias("jobs"))  # at most 10,000 four-digit codes
     occupations = jobs.agg(F.count("*")).scalar()
-    spread = F.count("*").over(Window.partitionBy("phrase"))
-    weighed = uses.filter("phrase <> ''").withColumn("used_by", spread).withColumn("all", occupations)
-    return weighed.filter(F.col("used_by") < F.col("all")).join(F.broadcast(jobs), "soc4").select(
-        "soc4", "phrase", (F.col("n") / F.col("jobs") * F.log(F.col("all") / F.col("used_by"))).alias("weight"))
+    shares = uses.filter("phrase <> ''").join(F.broadcast(jobs), "code").select("phrase", "code", (F.col("n") / F.col("jobs")).alias("share"))
+    phrases = shares.groupBy("phrase").agg(F.collect_list(F.struct("code", "share")).alias("shares"))  # one entry per occupation
+    phrases = phrases.withColumn("rarity", F.log(occupations / F.size("shares"))).filter("rarity > 0")
+    return phrases.select(F.transform("shares", lambda s: F.struct(s["code"], (s["share"] * F.col("rarity")).alias("weight"))).alias("weights"))
 
 
 def summed_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,15 +69,13 @@ def similar_occupations(adverts: DataFrame, most: int = 10) -> DataFrame:
     Equal similarities (to nine decimals) go by code.  Occupations without a
     typical phrase in common aren't similar, so some have fewer rows or none.
     """
-    weights = materialize(phrase_weights(adverts))
-    norms = weights.groupBy("soc4").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    entry = F.struct(F.col("soc4").cast("int").alias("code"), "weight")
-    phrases = weights.groupBy("phrase").agg(F.collect_list(entry).alias("weights"))  # one entry per occupation
-    products = phrases.filter("size(weights) > 1").select("weights").mapInArrow(summed_products, "a int, b int, product double")
+    phrases = stored(phrase_weights(adverts))
+    norms = phrases.select(F.inline("weights")).groupBy("code").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    products = phrases.filter("size(weights) > 1").mapInArrow(summed_products, "a int, b int, product double")
     pairs = products.groupBy("a", "b").agg(F.sum("product").alias("product"))
     code = lambda c: F.lpad(F.col(c).cast("string"), 4, "0")
     pairs = pairs.select(code("a").alias("a"), code("b").alias("b"), "product")
-    norm_of = lambda c: F.broadcast(norms.select(F.col("soc4").alias(c), F.col("norm").alias(f"norm_{c}")))
+    norm_of = lambda c: F.broadcast(norms.select(code("code").alias(c), F.col("norm").alias(f"norm_{c}")))
     cosine = F.round(F.col("product") / (F.col("norm_a") * F.col("norm_b")), 9)
     pairs = pairs.join(norm_of("a"), "a").join(norm_of("b"), "b").withColumn("similarity", cosine).filter("similarity > 0")
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("soc4"), F.col("b").alias("similar_soc4")),
