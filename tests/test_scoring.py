@@ -154,3 +154,9 @@ def test_phrases_are_scored_piece_by_piece(spark, monkeypatch):
     whole = sorted(P.score_phrases(texts.coalesce(1), vectors).collect())
     monkeypatch.setattr(P, "MAX_PHRASES", 2)
     assert sorted(P.score_phrases(texts.coalesce(1), vectors).collect()) == whole and len(whole) == 6
+
+
+def test_each_phrase_is_scored_once(spark):
+    scored = P.score_phrases(P.extract_phrases(_adverts(spark, TEXTS)), _vectors(spark))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("Exchange")
