@@ -47,3 +47,9 @@ def test_equals_plain_sums(spark, monkeypatch):
 
 def test_no_adverts(spark):
     assert S.similar_occupations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counted_phrases_are_shuffled_once(spark):
+    rows = [("1", "2134", "sql, tax"), ("2", "4152", "tax, payroll")]
+    plan = S.phrase_weights(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(phrase") == 1 and "Window" not in plan

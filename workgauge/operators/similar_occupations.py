@@ -31,7 +31,9 @@ def phrase_weights(adverts: DataFrame) -> DataFrame:
     # No phrase is empty, so an empty one can stand for the advert itself.
     found = found.filter("soc4 is not null and size(phrases) > 0").select(
         F.col("soc4").cast("int").alias("code"), "job_id", F.explode(F.array_append("phrases", F.lit(""))).alias("phrase"))
-    uses = stored(found.distinct().groupBy("code", "phrase").agg(F.count("*").alias("n")))
+    # Few rows of a task are equal, so they are compared after the shuffle only; before it, that would fill the memory.
+    found = found.repartition("code", "phrase", "job_id").distinct()
+    uses = stored(found.groupBy("code", "phrase").agg(F.count("*").alias("n")))
     jobs = uses.filter("phrase = ''").select("code", F.col("n").alias("jobs"))  # at most 10,000 four-digit codes
     occupations = jobs.agg(F.count("*")).scalar()
     shares = uses.filter("phrase <> ''").join(F.broadcast(jobs), "code").select("phrase", "code", (F.col("n") / F.col("jobs")).alias("share"))
