@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from workgauge.operators import phrases as P
 from workgauge.plans.pipeline import Workspace, extract_phrases_by_year, packed_dataset, store_phrase_rows
 from workgauge.plans.tables import Tables
 from workgauge.sources import storage
@@ -36,3 +37,20 @@ def test_adverts_are_gathered_by_month_before_their_phrases_are_cut(spark, sf001
     rows = spark.read.parquet(packed_dataset(spark, workspace).base + "_rows_by_day/data")
     assert packed.count() == tables.adverts([2023, 2024]).count()
     assert rows.count() == packed.selectExpr("sum(size(phrases))").first()[0] > 0
+
+
+def test_daily_phrase_rows_are_written_without_a_sort(spark, sf001, scratch):
+    workspace = Workspace(spark, Tables(spark, sf001), scratch)
+    source = packed_dataset(spark, workspace)
+    days = spark.range(731).select(F.date_add(F.lit("2023-01-01").cast("date"), F.col("id").cast("int")).alias("date"), F.col("id").cast("string").alias("job_id"))
+    packed = days.select("job_id", "date", F.lit("2136").alias("soc_2020"), F.year("date").alias("year"), F.month("date").alias("month"),
+                         F.expr("array(named_struct('pos', 0, 'phrase', 'data', 'sim', 1.0D))").alias("phrases"))
+    source.write_years(packed, [2023, 2024])
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    store_phrase_rows(spark, workspace, P.with_row_ids(source.read([2023, 2024])), [2023, 2024])
+    rows = spark.read.parquet(source.base + "_rows_by_day/data")
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    assert rows.select("date").distinct().count() == rows.count() == 731
+    # A task that writes to more folders sorts the rest of its rows first.
+    assert rows.groupBy(task).agg(F.count_distinct("date").alias("n")).agg(F.max("n")).first()[0] <= storage.MAX_OPEN_FILES
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
